@@ -64,3 +64,32 @@ def small_values(df: DataFrame, column: str, max_rows: int = 10_000) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"{column} has more than {max_rows} distinct values")
     return sorted(r[0] for r in rows if r[0] is not None)
+
+
+def lookup_map(df: DataFrame, key: str, value: str, max_rows: int = 10_000):
+    """A small two-column lookup (vocabulary, unit sheet) as a literal map Column.
+
+    The lookup is read once and inlined into the plan, so every task resolves keys with an
+    in-memory map inside generated code, without a join. Its size is checked first: above
+    ``max_rows`` entries it is not a lookup and this raises. Duplicate keys must agree.
+    """
+    rows = df.select(key, value).where(F.col(key).isNotNull()).distinct().limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"lookup {key} -> {value} has more than {max_rows} entries")
+    pairs: dict = {}
+    for k, v in rows:
+        if k in pairs and pairs[k] != v:
+            raise ValueError(f"lookup key {k!r} has two values")
+        pairs[k] = v
+    if not pairs:
+        return F.create_map().cast("map<string,string>")
+    args = []
+    for k, v in sorted(pairs.items()):
+        args += [F.lit(k), F.lit(v).cast("string")]
+    return F.create_map(*args)
+
+
+def translate(c, mapping):
+    """Whole-value translation: the mapped text when ``c`` is a key of ``mapping``, else ``c``."""
+    hit = F.coalesce(F.map_contains_key(mapping, c), F.lit(False))
+    return F.when(hit, F.try_element_at(mapping, c)).otherwise(c)
