@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from campo.operators import livestock as ops
 from campo.plans import stats as stats_plans
-from campo.session import bounded_broadcast, lookup_map
+from campo.plans import jobs
+from campo.session import bounded_broadcast, lookup_map, scratch_path
 from campo.sources import tables
 from campo.sources.tables import read_table
 
@@ -136,3 +137,10 @@ def herd_source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         "stats_value",
         (F.col("herd_value") - F.col("stats_value")).alias("diff"),
     )
+
+
+def herd_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the herd table as ';'-separated text with a header, and read the export back."""
+    path = scratch_path(spark, "herd-export")
+    jobs.export_csv(herd_load(spark, root), path)
+    return jobs.read_csv_export(spark, path)
