@@ -81,6 +81,11 @@ def decoded(line: Column | str = "line", encoding: str = "ISO-8859-1") -> Column
     return F.decode(F.col(line) if isinstance(line, str) else line, encoding)
 
 
+def line_text(lines: DataFrame, encoding: str = "ISO-8859-1") -> Column:
+    """The text of each line: the ``text`` column when present, else ``line`` bytes decoded."""
+    return F.col("text") if "text" in lines.columns else decoded("line", encoding)
+
+
 def split_fields(text: Column, sep: str = ";", max_fields: int = MAX_FIELDS) -> tuple[Column, Column]:
     """(fields, n_fields): the line's fields as array<string> (empty fields NULL) and the
     number of fields it holds, counting separators outside quotes."""
@@ -105,13 +110,14 @@ def expected_columns(source: Column) -> Column:
 def header_gate(lines: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
     """Per file: header names, missing and extra names against its source, pass flag and the
     number of non-empty data lines. One partial aggregation keyed by file."""
-    text = decoded("line", encoding)
+    text = line_text(lines, encoding)
     fields, n = split_fields(text)
     header = F.transform(F.slice(fields, 1, n), lambda x: F.coalesce(x, F.lit("")))
     is_header = F.col("line_no") == 0
+    name = F.col("file_name") if "file_name" in lines.columns else F.lit(None).cast("string")
     agg = lines.groupBy("file_id").agg(
         F.first("source").alias("source"),
-        F.first("file_name").alias("file_name"),
+        F.first(name).alias("file_name"),
         F.first(F.when(is_header, header), ignorenulls=True).alias("header"),
         F.count_if((F.col("line_no") > 0) & (F.length(text) > 0)).alias("n_data_lines"),
     )
@@ -152,7 +158,7 @@ def data_rows(lines: DataFrame, gate: DataFrame, encoding: str = "ISO-8859-1") -
     n_files = passing.limit(BROADCAST_MAX_ROWS + 1).count()
     if n_files <= BROADCAST_MAX_ROWS:
         passing = F.broadcast(passing)
-    text = decoded("line", encoding)
+    text = line_text(lines, encoding)
     body = lines.where((F.col("line_no") > 0)).withColumn("_text", text).where(F.length("_text") > 0)
     joined = body.join(passing, "file_id", "inner")
     fields, _n = split_fields(F.col("_text"))
