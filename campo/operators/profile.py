@@ -1,8 +1,9 @@
 """Data-quality profiles of the raw survey tables.
 
-Each profile is one aggregation pass per table with many aggregate expressions; the
-single wide result row is then unpivoted with ``explode`` of an array of structs. Partial
-aggregation keeps the shuffle to one row per task.
+Counting profiles are one aggregation pass per table with many aggregate expressions; the
+single wide result row is then unpivoted with ``explode`` of an array of structs, and
+partial aggregation keeps the shuffle to one row per task. The distinct-value profile
+unpivots cells first so each column is its own aggregation group with one sketch.
 """
 
 from __future__ import annotations
@@ -38,29 +39,55 @@ def _unpivot(wide: DataFrame, key: str, names: list[str], fields: list[str]) ->
     return wide.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
-def column_profile(raw: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
-    """Per column: rows, NULLs and approximate distinct non-NULL texts (HyperLogLog++).
+# Columns whose sketch estimate is below this many distinct texts are counted exactly.
+EXACT_DISTINCT_BELOW = 10_000
 
-    ``rsd`` 0.01 keeps the estimate well inside 5% of the exact count.
+
+def _long(raw: DataFrame) -> DataFrame:
+    """(column_name, v): one row per cell, so each column is one aggregation group."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in raw.columns])
+    return raw.select(F.explode(cells).alias("p")).select("p.*")
+
+
+def column_profile(raw: DataFrame, table: str, rsd: float = 0.01, exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
+    """Per column: rows, NULLs and distinct non-NULL texts.
+
+    One pass over the cells (unpivoted, one aggregation group per column) counts rows and
+    NULLs and keeps a HyperLogLog++ sketch per column. Columns the sketch puts under
+    ``exact_below`` are then counted exactly, shuffling at most that many distinct texts
+    each; small counts must be exact because a 5% band around them is narrower than one.
+    Large counts keep the sketch estimate (relative error ``rsd``).
     """
-    cols = raw.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in cols:
-        aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"{c}__n_null"),
-            F.approx_count_distinct(c, rsd).alias(f"{c}__approx_distinct"),
-        ]
-    wide = raw.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col("_rows").alias("n_rows"),
-            F.col(f"{c}__n_null").alias("n_null"),
-            F.col(f"{c}__approx_distinct").alias("approx_distinct"),
+    spark = raw.sparkSession
+    cells = _long(raw)
+    summary = (
+        cells.groupBy("column_name")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.col("v").isNull()).alias("n_null"),
+            F.approx_count_distinct("v", rsd).alias("sketch"),
         )
-        for c in cols
-    ]
-    return wide.select(F.explode(F.array(*structs)).alias("r")).select(F.lit(table).alias("raw_table"), "r.*")
+        .collect()
+    )
+    small = [r["column_name"] for r in summary if r["sketch"] < exact_below]
+    by_column = {r["column_name"]: r for r in summary}
+    rows = [(table, c, by_column[c]["n_rows"], by_column[c]["n_null"], by_column[c]["sketch"]) for c in raw.columns]
+    base = spark.createDataFrame(rows, "raw_table string, column_name string, n_rows bigint, n_null bigint, sketch bigint")
+    exact = (
+        cells.where(F.col("column_name").isin(small) & F.col("v").isNotNull())
+        .distinct()
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).alias("exact"))
+    )
+    return base.join(F.broadcast(exact), "column_name", "left").select(
+        "raw_table",
+        "column_name",
+        "n_rows",
+        "n_null",
+        F.coalesce(F.col("exact"), F.when(F.col("column_name").isin(small), F.lit(0)), F.col("sketch"))
+        .cast("bigint")
+        .alias("approx_distinct"),
+    )
 
 
 def measure_quantiles(raw: DataFrame, group: str, measure: str, accuracy: int = 10_000) -> DataFrame:

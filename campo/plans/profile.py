@@ -10,7 +10,7 @@ from campo.operators import dimensions as dim_ops
 from campo.operators import profile as ops
 from campo.sources import tables
 from campo.sources.tables import read_table
-from campo.session import bounded_broadcast
+from campo.session import bounded_broadcast, spread
 
 RAW_TABLES = ("base_mercado_raw", "local_compra_raw", "indicadores_raw")
 
@@ -27,7 +27,7 @@ REFERENCE_SQL_QUERIES = (
 
 
 def _raws(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {t: read_table(spark, root, t) for t in RAW_TABLES}
+    return {t: spread(read_table(spark, root, t)) for t in RAW_TABLES}
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
