@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campo.session import bounded_broadcast
+from campo.session import bounded_broadcast, ensure_checkpoint_dir
 from campo.sources.survey_csv import SOURCES
 
 # Lines per chunk of the forward fill; a chunk is the largest group one task sorts.
@@ -21,42 +19,47 @@ def forward_fill(rows: DataFrame, chunk_lines: int = FILL_CHUNK_LINES) -> DataFr
     sorted as one group: lines are cut into chunks of ``chunk_lines`` consecutive line
     numbers, each chunk is filled with a window, and the value carried into a chunk comes from
     a small table with one row per chunk (its last non-NULL value per column), itself filled
-    across chunks. Values never cross files.
+    across chunks. Values never cross files. The input is read once per source and pass, so
+    it is first materialised with a reliable checkpoint under the session's checkpoint folder.
     """
-    parts = []
-    for source in SOURCES.values():
-        cols = list(source.columns)
-        s = rows.where(F.col("source") == F.lit(source.name)).select(
-            "source",
-            "file_id",
-            "line_no",
-            (F.col("line_no") / F.lit(chunk_lines)).cast("bigint").alias("_chunk"),
-            *[F.col("fields")[c].alias(f"_v{i}") for i, c in enumerate(cols)],
-        )
-        inside = Window.partitionBy("file_id", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-        filled = s.select(
-            "source",
-            "file_id",
-            "line_no",
-            "_chunk",
-            *[F.last(f"_v{i}", ignorenulls=True).over(inside).alias(f"_f{i}") for i in range(len(cols))],
-        )
-        last_in_chunk = s.groupBy("file_id", "_chunk").agg(
-            *[F.max_by(f"_v{i}", F.when(F.col(f"_v{i}").isNotNull(), F.col("line_no"))).alias(f"_l{i}") for i in range(len(cols))]
-        )
-        before = Window.partitionBy("file_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-        carry = last_in_chunk.select(
-            "file_id",
-            "_chunk",
-            *[F.last(f"_l{i}", ignorenulls=True).over(before).alias(f"_c{i}") for i in range(len(cols))],
-        )
-        joined = filled.join(bounded_broadcast(carry), ["file_id", "_chunk"], "left")
-        fields = F.map_from_arrays(
-            F.array(*[F.lit(c) for c in cols]),
-            F.array(*[F.coalesce(F.col(f"_f{i}"), F.col(f"_c{i}")) for i in range(len(cols))]),
-        )
-        parts.append(joined.select("source", "file_id", "line_no", fields.alias("fields")))
-    return reduce(DataFrame.unionByName, parts)
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()
+    # One pass for all sources over the union of their columns; each row's map is rebuilt
+    # from its own source's columns at the end.
+    cols = sorted({c for src in SOURCES.values() for c in src.columns})
+    idx = {c: i for i, c in enumerate(cols)}
+    s = rows.select(
+        "source",
+        "file_id",
+        "line_no",
+        (F.col("line_no") / F.lit(chunk_lines)).cast("bigint").alias("_chunk"),
+        *[F.col("fields")[c].alias(f"_v{i}") for i, c in enumerate(cols)],
+    )
+    inside = Window.partitionBy("file_id", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    filled = s.select(
+        "source",
+        "file_id",
+        "line_no",
+        "_chunk",
+        *[F.last(f"_v{i}", ignorenulls=True).over(inside).alias(f"_f{i}") for i in range(len(cols))],
+    )
+    last_in_chunk = s.groupBy("file_id", "_chunk").agg(
+        *[F.max_by(f"_v{i}", F.when(F.col(f"_v{i}").isNotNull(), F.col("line_no"))).alias(f"_l{i}") for i in range(len(cols))]
+    )
+    before = Window.partitionBy("file_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_in_chunk.select(
+        "file_id",
+        "_chunk",
+        *[F.last(f"_l{i}", ignorenulls=True).over(before).alias(f"_c{i}") for i in range(len(cols))],
+    )
+    joined = filled.join(bounded_broadcast(carry), ["file_id", "_chunk"], "left")
+    value = {c: F.coalesce(F.col(f"_f{idx[c]}"), F.col(f"_c{idx[c]}")) for c in cols}
+    fields = None
+    for src in SOURCES.values():
+        m = F.map_from_arrays(F.array(*[F.lit(c) for c in src.columns]), F.array(*[value[c] for c in src.columns]))
+        cond = F.col("source") == F.lit(src.name)
+        fields = F.when(cond, m) if fields is None else fields.when(cond, m)
+    return joined.select("source", "file_id", "line_no", fields.alias("fields"))
 
 
 def last_passing_files(gate: DataFrame) -> DataFrame:

@@ -125,6 +125,9 @@ def header_gate(lines: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
     header_col = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     missing = F.array_sort(F.array_except(expected, header_col))
     extra = F.array_sort(F.array_except(header_col, expected))
+    # Per file, where each expected column sits in the header (first occurrence, 1-based),
+    # so data lines map values by name with plain positional lookups.
+    positions = F.transform(expected, lambda c: F.array_position(header_col, c).cast("int"))
     out = agg.select(
         "file_id",
         "source",
@@ -133,6 +136,8 @@ def header_gate(lines: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
         missing.alias("missing"),
         extra.alias("extra"),
         "n_data_lines",
+        expected.alias("columns"),
+        positions.alias("positions"),
     )
     return out.withColumn(
         "passed",
@@ -151,10 +156,12 @@ def data_rows(lines: DataFrame, gate: DataFrame, encoding: str = "ISO-8859-1") -
     """Data lines of passing files as (source, file_id, line_no, fields map<name, text>).
 
     Empty lines are skipped; short lines leave trailing columns NULL; missing-value tokens
-    become NULL. When a header repeats a name, its first position wins. The per-file gate is
-    broadcast when the number of files allows it.
+    become NULL. Values are mapped to names through the file's header positions (first
+    occurrence of a repeated name wins), computed once per file in the gate, so each line
+    needs only positional lookups. The per-file gate is broadcast when the number of files
+    allows it.
     """
-    passing = gate.where("passed").select("file_id", F.col("header").alias("_header"))
+    passing = gate.where("passed").select("file_id", F.col("columns").alias("_keys"), F.col("positions").alias("_pos"))
     n_files = passing.limit(BROADCAST_MAX_ROWS + 1).count()
     if n_files <= BROADCAST_MAX_ROWS:
         passing = F.broadcast(passing)
@@ -162,10 +169,13 @@ def data_rows(lines: DataFrame, gate: DataFrame, encoding: str = "ISO-8859-1") -
     body = lines.where((F.col("line_no") > 0)).withColumn("_text", text).where(F.length("_text") > 0)
     joined = body.join(passing, "file_id", "inner")
     fields, _n = split_fields(F.col("_text"))
-    vals = F.slice(fields, 1, F.size("_header"))
-    entries = F.zip_with("_header", vals, lambda k, v: F.struct(k.alias("key"), _null_tokens(v).alias("value")))
-    first_only = F.filter(entries, lambda e, i: F.array_position(F.col("_header"), e["key"]) == i + 1)
-    return joined.select("source", "file_id", "line_no", F.map_from_entries(first_only).alias("fields"))
+    widest = max(len(src.columns) for src in SOURCES.values())
+    vals = [
+        _null_tokens(F.try_element_at(fields, F.try_element_at(F.col("_pos"), F.lit(i + 1))))
+        for i in range(widest)
+    ]
+    values = F.slice(F.array(*vals), 1, F.size("_keys"))
+    return joined.select("source", "file_id", "line_no", F.map_from_arrays("_keys", values).alias("fields"))
 
 
 def raw_table_rows(rows: DataFrame, source: SurveySource) -> DataFrame:
