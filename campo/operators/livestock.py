@@ -127,9 +127,13 @@ def successful(assessed: DataFrame) -> DataFrame:
 
 
 def latest_per_cell(ok: DataFrame) -> DataFrame:
-    """The successful reply with the latest fetch per (code, year); ties to greatest request_id."""
-    w = Window.partitionBy("code", "year").orderBy(F.desc("fetched_at"), F.desc("request_id"))
-    return ok.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    """The successful reply with the latest fetch per (code, year); ties to greatest request_id.
+
+    A ``max_by`` aggregation, so each task forwards only its best reply per cell.
+    """
+    others = [c for c in ok.columns if c not in ("code", "year")]
+    order = F.struct("fetched_at", "request_id")
+    return ok.groupBy("code", "year").agg(F.max_by(F.struct(*others), order).alias("_w")).select("code", "year", "_w.*")
 
 
 def flatten(

@@ -91,11 +91,18 @@ def table_rows(replies: DataFrame) -> DataFrame:
 def latest_usable(replies: DataFrame) -> DataFrame:
     """The most recently fetched usable reply per (dataset, code, period), as a reply row.
 
-    Ties on fetch time go to the greatest request_id. One shuffle by the request key; groups
-    hold only the few refetches of one request.
+    Ties on fetch time go to the greatest request_id. An aggregation with ``max_by`` rather
+    than a window: each task keeps only its best reply per request before the shuffle, so a
+    request fetched very many times cannot pile up in one task.
     """
-    w = Window.partitionBy("dataset", "code", "period").orderBy(F.desc("fetched_at"), F.desc("request_id"))
-    return usable(replies).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    u = usable(replies)
+    others = [c for c in u.columns if c not in ("dataset", "code", "period")]
+    order = F.struct("fetched_at", "request_id")
+    return (
+        u.groupBy("dataset", "code", "period")
+        .agg(F.max_by(F.struct(*others), order).alias("_w"))
+        .select("dataset", "code", "period", "_w.*")
+    )
 
 
 def latest_summary(replies: DataFrame) -> DataFrame:
@@ -165,20 +172,6 @@ def merged(replies: DataFrame) -> DataFrame:
     )
 
 
-def merge_into(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge new merged rows into an existing merged table: newer request wins per key.
-
-    Both sides have the merge key, ``value`` and ``request_id`` plus ``fetched_at``.
-    """
-    order = F.struct("fetched_at", "request_id")
-    both = target.unionByName(updates)
-    return (
-        both.groupBy(*MERGE_KEY)
-        .agg(F.max_by(F.struct("value", "request_id", "fetched_at"), order).alias("_w"))
-        .select(*MERGE_KEY, "_w.value", "_w.request_id", "_w.fetched_at")
-    )
-
-
 def pending(replies: DataFrame, codes: DataFrame, datasets: list[str], years: list[int]) -> DataFrame:
     """Grid cells (dataset, code, period) without a usable reply.
 
