@@ -242,7 +242,8 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
-        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -256,5 +257,7 @@ def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

@@ -103,3 +103,16 @@ def test_unit_lookup_last_distinct_pair(spark):
     rows = [(1, "P", "A"), (2, "P", "B"), (3, "P", "A"), (4, "Q", "Valor produzido (Mil Reais)"), (5, "Q", None)]
     df = spark.createDataFrame(rows, "seq int, product string, variable string")
     assert sorted(tuple(r) for r in lv.unit_lookup(df).collect()) == [("P", "B"), ("Q", None)]
+
+
+def test_export_quotes_only_when_needed(spark, tmp_path):
+    # Made-up values: separator, quotes, surrounding spaces and a plain value.
+    rows = [("a;b", 'say "hi"', " padded ", "plain")]
+    df = spark.createDataFrame(rows, "w string, x string, y string, z string")
+    path = str(tmp_path / "out")
+    jobs.export_csv(df, path)
+    text = "".join(p.read_text(encoding="utf-8") for p in sorted((tmp_path / "out").glob("part-*.csv")))
+    lines = text.splitlines()
+    assert set(lines) == {"w;x;y;z", '"a;b";"say ""hi"""; padded ;plain'}
+    back = jobs.read_csv_export(spark, path).collect()
+    assert [tuple(r) for r in back] == rows
