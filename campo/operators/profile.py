@@ -73,8 +73,10 @@ def column_profile(raw: DataFrame, table: str, rsd: float = 0.01, exact_below: i
     by_column = {r["column_name"]: r for r in summary}
     rows = [(table, c, by_column[c]["n_rows"], by_column[c]["n_null"], by_column[c]["sketch"]) for c in raw.columns]
     base = spark.createDataFrame(rows, "raw_table string, column_name string, n_rows bigint, n_null bigint, sketch bigint")
+    # The recount scans only the small columns, so the Parquet reader prunes the rest.
+    small_cells = _long(raw.select(*small)) if small else cells.limit(0)
     exact = (
-        cells.where(F.col("column_name").isin(small) & F.col("v").isNotNull())
+        small_cells.where(F.col("v").isNotNull())
         .distinct()
         .groupBy("column_name")
         .agg(F.count(F.lit(1)).alias("exact"))
