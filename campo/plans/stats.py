@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from campo.operators import stats as ops
 from campo.session import bounded_broadcast, lookup_map, small_values
-from campo.sources import tables
+from campo.sources import catalogs, tables
 from campo.sources.tables import read_table
 
 # Years every request grid covers.
@@ -103,6 +103,17 @@ def herd_counts_published(spark: SparkSession, root: str) -> DataFrame:
     return ops.herd_counts(replies(spark, root), HERD_DATASET, vocabulary_map(spark, root))
 
 
+def stats_request_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Request address of every pending statistics request, each dataset's parameters taken
+    from the addresses of its landed requests."""
+    r = replies(spark, root)
+    manifest = catalogs.catalog_from_urls(r)
+    bases = small_values(manifest, "base_url")
+    if len(bases) != 1:
+        raise ValueError(f"landed requests use {len(bases)} base addresses")
+    return catalogs.stat_request_urls(stats_pending_requests(spark, root), manifest, bases[0])
+
+
 def stats_reply_errors(spark: SparkSession, root: str) -> DataFrame:
     """Reply rows that cannot be loaded, with the reason."""
     r = ops.with_records(replies(spark, root)).where(~F.col("usable"))
