@@ -54,10 +54,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def missing_to_null(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
-    """Cell text, or NULL when it is one of the missing-value tokens."""
+def missing_to_null(c: Column | str, tokens: tuple[str, ...] | list[Column] = MISSING_TOKENS) -> Column:
+    """Cell text, or NULL when it is one of the missing-value tokens.
+
+    ``tokens`` may be literal Columns built once with :func:`token_literals`, which keeps
+    wide projections from creating the same literals once per column.
+    """
     c = _col(c)
-    return F.when(~c.isin(list(tokens)), c)
+    return F.when(~c.isin(*tokens), c)
+
+
+def token_literals(tokens: tuple[str, ...] = MISSING_TOKENS) -> list[Column]:
+    """The missing-value tokens as literal Columns, for reuse across many columns."""
+    return [F.lit(t) for t in tokens]
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -8,6 +8,8 @@ unpivots cells first so each column is its own aggregation group with one sketch
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,25 +45,29 @@ def _unpivot(wide: DataFrame, key: str, names: list[str], fields: list[str]) ->
 EXACT_DISTINCT_BELOW = 10_000
 
 
-def _long(raw: DataFrame) -> DataFrame:
-    """(column_name, v): one row per cell, so each column is one aggregation group."""
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in raw.columns])
-    return raw.select(F.explode(cells).alias("p")).select("p.*")
+def _long(raw: DataFrame, table: str) -> DataFrame:
+    """(raw_table, column_name, v): one row per cell, so each column is one aggregation group."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("v")) for c in raw.columns])
+    return raw.select(F.lit(table).alias("raw_table"), F.explode(cells).alias("p")).select("raw_table", "p.*")
 
 
-def column_profile(raw: DataFrame, table: str, rsd: float = 0.01, exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
-    """Per column: rows, NULLs and distinct non-NULL texts.
+def column_profiles(
+    raws: dict[str, DataFrame], rsd: float = 0.01, exact_below: int = EXACT_DISTINCT_BELOW
+) -> DataFrame:
+    """Per table and column: rows, NULLs and distinct non-NULL texts.
 
-    One pass over the cells (unpivoted, one aggregation group per column) counts rows and
-    NULLs and keeps a HyperLogLog++ sketch per column. Columns the sketch puts under
-    ``exact_below`` are then counted exactly, shuffling at most that many distinct texts
-    each; small counts must be exact because a 5% band around them is narrower than one.
-    Large counts keep the sketch estimate (relative error ``rsd``).
+    One pass over the cells of all tables (unpivoted, one aggregation group per column)
+    counts rows and NULLs and keeps a HyperLogLog++ sketch per column; partial aggregation
+    sends one row per column and task to the shuffle. Columns the sketch puts under
+    ``exact_below`` are then counted exactly in a second pass that reads only those columns,
+    shuffling at most that many distinct texts each; small counts must be exact because a
+    5% band around them is narrower than one. Large counts keep the sketch estimate
+    (relative error ``rsd``). The summary brought to the driver has one row per column.
     """
-    spark = raw.sparkSession
-    cells = _long(raw)
+    spark = next(iter(raws.values())).sparkSession
+    cells = reduce(DataFrame.unionByName, [_long(raw, t) for t, raw in raws.items()])
     summary = (
-        cells.groupBy("column_name")
+        cells.groupBy("raw_table", "column_name")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_if(F.col("v").isNull()).alias("n_null"),
@@ -69,29 +75,40 @@ def column_profile(raw: DataFrame, table: str, rsd: float = 0.01, exact_below: i
         )
         .collect()
     )
-    small = [r["column_name"] for r in summary if r["sketch"] < exact_below]
-    by_column = {r["column_name"]: r for r in summary}
-    rows = [(table, c, by_column[c]["n_rows"], by_column[c]["n_null"], by_column[c]["sketch"]) for c in raw.columns]
-    base = spark.createDataFrame(rows, "raw_table string, column_name string, n_rows bigint, n_null bigint, sketch bigint")
+    by_column = {(r["raw_table"], r["column_name"]): r for r in summary}
+    small = {t: [c for c in raw.columns if by_column[(t, c)]["sketch"] < exact_below] for t, raw in raws.items()}
+    rows = [
+        (t, c, by_column[(t, c)]["n_rows"], by_column[(t, c)]["n_null"], by_column[(t, c)]["sketch"], c in small[t])
+        for t, raw in raws.items()
+        for c in raw.columns
+    ]
+    schema = "raw_table string, column_name string, n_rows bigint, n_null bigint, sketch bigint, is_small boolean"
+    base = spark.createDataFrame(rows, schema)
     # The recount scans only the small columns, so the Parquet reader prunes the rest.
-    small_cells = _long(raw.select(*small)) if small else cells.limit(0)
+    parts = [_long(raw.select(*[F.col(f"`{c}`") for c in small[t]]), t) for t, raw in raws.items() if small[t]]
+    small_cells = reduce(DataFrame.unionByName, parts) if parts else cells.limit(0)
     exact = (
         small_cells.where(F.col("v").isNotNull())
         .distinct()
-        .groupBy("column_name")
+        .groupBy("raw_table", "column_name")
         .agg(F.count(F.lit(1)).alias("exact"))
     )
-    return base.join(F.broadcast(exact), "column_name", "left").select(
+    return base.join(F.broadcast(exact), ["raw_table", "column_name"], "left").select(
         "raw_table",
         "column_name",
         "n_rows",
         "n_null",
-        F.coalesce(F.col("exact"), F.when(F.col("column_name").isin(small), F.lit(0)), F.col("sketch"))
+        F.coalesce(F.col("exact"), F.when(F.col("is_small"), F.lit(0)), F.col("sketch"))
         .cast("bigint")
         .alias("approx_distinct"),
     )
 
 
+def column_profile(raw: DataFrame, table: str, rsd: float = 0.01, exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
+    """:func:`column_profiles` of a single table."""
+    return column_profiles({table: raw}, rsd, exact_below)
+
+
 def measure_quantiles(raw: DataFrame, group: str, measure: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of a decimal-comma measure per group label.
 

@@ -36,7 +36,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, NULLs and approximate distinct texts of every column of the raw survey tables."""
-    return _union([ops.column_profile(df, t) for t, df in _raws(spark, root).items()])
+    return ops.column_profiles(_raws(spark, root))
 
 
 def market_measure_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campo.functions.text import MISSING_TOKENS, missing_to_null
+from campo.functions.text import MISSING_TOKENS, missing_to_null, token_literals
 from campo.session import bounded_broadcast, small_values, translate
 
 # Parameters of one statistics-table dataset in a catalog file.
@@ -145,7 +145,8 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";", encoding: str
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return df.select(*[missing_to_null(F.col(f"`{c}`"), MISSING_TOKENS).alias(c) for c in df.columns])
+    tokens = token_literals(MISSING_TOKENS)
+    return df.select(*[missing_to_null(F.col(f"`{c}`"), tokens).alias(c) for c in df.columns])
 
 
 def infer_types(df: DataFrame) -> dict[str, str]:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campo.functions.text import MISSING_TOKENS
+from campo.functions.text import missing_to_null, token_literals
 from campo.session import BROADCAST_MAX_ROWS
 
 
@@ -148,10 +148,6 @@ def header_gate(lines: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
     )
 
 
-def _null_tokens(v: Column) -> Column:
-    return F.when(~v.isin(list(MISSING_TOKENS)), v)
-
-
 def data_rows(lines: DataFrame, gate: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
     """Data lines of passing files as (source, file_id, line_no, fields map<name, text>).
 
@@ -167,11 +163,14 @@ def data_rows(lines: DataFrame, gate: DataFrame, encoding: str = "ISO-8859-1") -
         passing = F.broadcast(passing)
     text = line_text(lines, encoding)
     body = lines.where((F.col("line_no") > 0)).withColumn("_text", text).where(F.length("_text") > 0)
-    joined = body.join(passing, "file_id", "inner")
     fields, _n = split_fields(F.col("_text"))
+    # The parsed array is projected once and referenced by name, so the plan holds a single
+    # copy of the parser rather than one per output column.
+    joined = body.join(passing, "file_id", "inner").select("source", "file_id", "line_no", "_keys", "_pos", fields.alias("_fields"))
     widest = max(len(src.columns) for src in SOURCES.values())
+    tokens = token_literals()
     vals = [
-        _null_tokens(F.try_element_at(fields, F.try_element_at(F.col("_pos"), F.lit(i + 1))))
+        missing_to_null(F.try_element_at(F.col("_fields"), F.try_element_at(F.col("_pos"), F.lit(i + 1))), tokens)
         for i in range(widest)
     ]
     values = F.slice(F.array(*vals), 1, F.size("_keys"))
