@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campo.llm import packing, token_files, tokens
-from campo.llm.text import n_bytes, pieces_of
+from campo.llm import line_dedup, packing, quality_classifier, quality_rules, simhash, token_files, tokens
+from campo.llm.text import id_bucket, n_bytes, pieces_of
 from campo.session import scratch_path
 from campo.sources.tables import read_table
 
@@ -34,3 +34,34 @@ def token_file_round_trip(spark: SparkSession, root: str) -> DataFrame:
     token_files.write_token_files(tokens.token_documents(ordered, tokenizer_file()), path)
     read = token_files.read_token_files(spark, path)
     return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def common_lines_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the lines found in ten documents or more."""
+    docs = read_table(spark, root, "documents")
+    index = line_dedup.LineIndex(line_dedup.count_lines(docs), None).save(scratch_path(spark, "line-index"))
+    left = line_dedup.drop_common_lines(docs.select("doc_id", "text"), index)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its fingerprint and the smallest id in its near-duplicate group."""
+    found = simhash.near_duplicates(read_table(spark, root, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from labelled ones outside a fifth that is held out."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    labels = read_table(spark, root, "labels").select("doc_id", "quality")
+    held_out = id_bucket(F.col("doc_id"), 5) == 0
+    weights = quality_classifier.fit(docs.join(labels.where(~held_out & F.col("quality").isNotNull()), "doc_id"))
+    scored = quality_classifier.score(docs, weights)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Counts behind the quality rules and their verdict for every document."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_covered_words", "longest_repeat"]
+    return quality_rules.rate_documents(docs).select("doc_id", *counts)
