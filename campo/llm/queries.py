@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campo.llm import line_dedup, packing, quality_classifier, quality_rules, simhash, token_files, tokens
+from campo.llm import line_dedup, mixing, packing, quality_classifier, quality_rules, simhash, token_files, tokens, vector_search
 from campo.llm.text import id_bucket, n_bytes, pieces_of
 from campo.session import scratch_path
 from campo.sources.tables import read_table
@@ -65,3 +65,14 @@ def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_covered_words", "longest_repeat"]
     return quality_rules.rate_documents(docs).select("doc_id", *counts)
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix takes whose sources weigh 5, 2, 1 in turn."""
+    return mixing.words_taken(mixing.mix(read_table(spark, root, "documents")))
+
+
+def best_inner_products(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth id."""
+    vectors = vector_search.whole_numbers(read_table(spark, root, "embeddings"))
+    return vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))

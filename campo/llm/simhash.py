@@ -199,18 +199,37 @@ def _links_of(own: np.ndarray, first: np.ndarray, distance: int) -> tuple[np.nda
     return np.concatenate(a or [own[:0]]), np.concatenate(b or [own[:0]])
 
 
+def grouped(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
+    """``prints`` with ``root``, the smallest fingerprint reachable from each row's own.
+
+    Equal fingerprints are searched once, whatever their number.
+    """
+    roots = components(links(prints.select("fingerprint").distinct(), distance)).withColumnRenamed("node", "fingerprint")
+    return prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``.
 
     ``component_id`` is the smallest id reachable over fingerprints that differ in at most
-    ``distance`` bits; null ids count only where there is no other. Texts without words share
-    the fingerprint 0. Equal fingerprints are searched once, whatever their number.
+    ``distance`` bits; it is null only where all ids are. Texts without words, null ones
+    included, share the fingerprint 0.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "fingerprints")
     fingerprints(docs.select("doc_id", "text"), shingle).write.parquet(path)
-    prints = spark.read.parquet(path)
-    least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    roots = components(links(least.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint")
-    tied = least.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    ids = tied.groupBy("root").agg(F.min("least").alias("component_id"))
-    return prints.join(tied.join(ids, "root").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    rows = grouped(spark.read.parquet(path), distance)
+    ids = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(ids, "root").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_one(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """One row of ``docs`` per group of near duplicates: the one with the smallest id.
+
+    Among rows with that id the text's hash decides, and rows repeated whole stay once.
+    """
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "fingerprints")
+    row = {"__a": F.xxhash64("doc_id", "text"), "__b": F.xxhash64("text", "doc_id")}
+    fingerprints(docs.withColumns(row).select("doc_id", "__a", "__b", "text"), shingle).write.parquet(path)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__a", "__b")).alias("first")
+    kept = grouped(spark.read.parquet(path), distance).groupBy("root").agg(first).select("first.__a", "first.__b")
+    return docs.withColumns(row).join(kept, ["__a", "__b"], "left_semi").dropDuplicates(["__a", "__b"]).select(docs.columns)
