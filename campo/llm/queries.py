@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campo.llm import line_dedup, mixing, packing, quality_classifier, quality_rules, simhash, token_files, tokens, vector_search
+from campo.llm import line_dedup, mixing, packing, quality_classifier, quality_rules, repeated_spans, simhash, token_files, tokens, vector_search
 from campo.llm.text import id_bucket, n_bytes, pieces_of
 from campo.session import scratch_path
 from campo.sources.tables import read_table
@@ -76,3 +76,9 @@ def best_inner_products(spark: SparkSession, root: str) -> DataFrame:
     """The five vectors with the largest inner product for every fiftieth id."""
     vectors = vector_search.whole_numbers(read_table(spark, root, "embeddings"))
     return vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def repeated_spans_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that also start elsewhere."""
+    left = repeated_spans.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

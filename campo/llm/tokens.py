@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from campo.llm.text import texts_of
 
 # Words remembered per Python worker. The memory is emptied when full, which costs time only.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 700_000
 
 
 class WordEncoder:
