@@ -4,8 +4,9 @@ Positions are ranked by ever longer strings that start there, and a position dro
 as its string is unique. To rank every byte from the start would sort many times the input, so
 the first rank is given to few positions that the content itself selects: the smallest hashed
 short string in every window as long as a passage. Equal passages select the same positions, so
-a passage can only repeat where such a position does. Runs of starts around it are then ranked
-by all the text they span; only runs that match in part are ranked start by start.
+a passage can only repeat where such a position does. The passages around a position hold at
+least half a passage on one side of it; they are ranked by that half first, then in runs by all
+the text they span, and only runs that match in part are ranked passage by passage.
 
 Ranks are 64-bit fingerprints: only equality matters here, not the order of the strings.
 """
@@ -24,7 +25,7 @@ from campo.llm.text import texts_of
 from campo.session import scratch_path
 
 PASSAGE = 400  # bytes
-SHORT = 32  # bytes of the first rank
+SHORT = 32  # bytes that select a position
 PART = 1 << 20  # bytes of a text looked at together; must not exceed the position bits below
 POSITION = np.uint64(PART - 1)
 
@@ -74,10 +75,11 @@ def smallest_in_windows(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs(text: bytes, passage: int = PASSAGE) -> list[np.ndarray]:
-    """``first, n, short, span``: runs of passage starts that select the same position, the
-    fingerprint of the short string there, and that of all text from the first start to the
-    last one's end."""
+    """``first, n, half, span``: runs of passage starts that select the same position and hold
+    the same half passage next to it, the fingerprint of that half, and that of all text from
+    the first start to the last one's end."""
     short, found = min(SHORT, passage), []
+    side = (passage - short) // 2
     for at, data in parts_of(text, passage):
         hashes = Hashes(data)
         own = hashes.of(slice(0, len(data) - short + 1), slice(short, None))
@@ -85,8 +87,12 @@ def runs(text: bytes, passage: int = PASSAGE) -> list[np.ndarray]:
         first = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
         n = np.diff(np.r_[first, len(chosen)])
         place = chosen[first].astype(np.int64)
-        span = _mixed(hashes.of(first, first + n + passage - 1) + (place - first).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
-        found.append((at + first, n, own[place].view(np.int64), span.view(np.int64)))
+        before = np.clip(place - side + 1 - first, 0, n)  # starts far enough ahead of the position
+        for first, n, place, ahead in ((first, before, place, side), (first + before, n - before, place, 0)):
+            first, n, place = (x[n > 0] for x in (first, n, place))
+            half = hashes.of(place - ahead, place - ahead + side + short)
+            span = _mixed(hashes.of(first, first + n + passage - 1) + (place - first).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
+            found.append((at + first, n, half.view(np.int64) ^ ahead, span.view(np.int64)))
     return [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 4
 
 
@@ -115,20 +121,21 @@ def repeated_starts(texts: DataFrame, passage: int = PASSAGE) -> DataFrame:
             found = [runs(t, passage) for t in texts_of(b)]
             row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
             columns = [pa.array(np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64)) for i in range(4)]
-            yield pa.RecordBatch.from_arrays([b.column("__a").take(row), b.column("__b").take(row), *columns], ["__a", "__b", "first", "n", "short", "span"])
+            yield pa.RecordBatch.from_arrays([b.column("__a").take(row), b.column("__b").take(row), *columns], ["__a", "__b", "first", "n", "half", "span"])
 
     path = scratch_path(spark, "passages")
-    texts.mapInArrow(select, "__a long, __b long, first long, n long, short long, span long").write.parquet(f"{path}/runs")
-    all_runs = spark.read.parquet(f"{path}/runs")
-    one = F.min(F.struct("__a", "__b", "first", "n")).alias("one")
-    all_runs.groupBy("short", "span").agg(F.count("*").alias("times"), one).write.parquet(f"{path}/kinds")
-    kinds = spark.read.parquet(f"{path}/kinds")
-    whole = all_runs.join(kinds.where("times > 1").select("short", "span"), ["short", "span"]).select("__a", "__b", "first", "n")
-
-    # Short strings with several kinds of surroundings may match in part: one run of each kind
-    # is ranked start by start.
-    several = kinds.groupBy("short").agg(F.count("*").alias("kinds")).where("kinds > 1").select("short")
-    unsure = kinds.join(several, "short").select("one.*").groupBy("__a", "__b").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
+    texts.mapInArrow(select, "__a long, __b long, first long, n long, half long, span long").write.parquet(f"{path}/all")
+    every = spark.read.parquet(f"{path}/all")
+    shared = every.groupBy("half").agg(F.count("*").alias("times")).where("times > 1").select("half")
+    every.join(shared, "half").write.parquet(f"{path}/shared")
+    some = spark.read.parquet(f"{path}/shared")
+    kinds = some.groupBy("half", "span").agg(F.count("*").alias("times"), F.min(F.struct("__a", "__b", "first", "n")).alias("one"))
+    whole = some.join(kinds.where("times > 1").select("half", "span"), ["half", "span"]).select("__a", "__b", "first", "n")
+
+    # Halves with several kinds of surroundings may match in part: one run of each kind is
+    # ranked passage by passage, in one of the texts that are equal to its own.
+    several = kinds.groupBy("half").agg(F.count("*").alias("kinds")).where("kinds > 1").select("half")
+    unsure = kinds.join(several, "half").select("one.*").groupBy("__a", "__b").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -137,7 +144,8 @@ def repeated_starts(texts: DataFrame, passage: int = PASSAGE) -> DataFrame:
             columns = [pa.array(np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64)) for i in range(2)]
             yield pa.RecordBatch.from_arrays([b.column("__a").take(row), b.column("__b").take(row), *columns], ["__a", "__b", "first", "passage"])
 
-    texts.join(unsure, ["__a", "__b"]).select("__a", "__b", "text", "runs").mapInArrow(rank, "__a long, __b long, first long, passage long").distinct().write.parquet(f"{path}/starts")
+    found = texts.join(unsure, ["__a", "__b"]).dropDuplicates(["__a", "__b"]).select("__a", "__b", "text", "runs")
+    found.mapInArrow(rank, "__a long, __b long, first long, passage long").write.parquet(f"{path}/starts")
     ranked = spark.read.parquet(f"{path}/starts")
     twice = ranked.groupBy("passage").agg(F.count("*").alias("times")).where("times > 1").select("passage")
     single = ranked.join(twice, "passage").select("__a", "__b", "first", F.lit(1).cast("long").alias("n"))
