@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campo.llm import line_dedup, mixing, packing, quality_classifier, quality_rules, repeated_spans, simhash, token_files, tokens, vector_search
+from campo.llm import language_model, line_dedup, mixing, packing, quality_classifier, quality_rules, repeated_spans, simhash, token_files, tokens, vector_search
 from campo.llm.text import id_bucket, n_bytes, pieces_of
 from campo.session import scratch_path
 from campo.sources.tables import read_table
@@ -82,3 +82,9 @@ def repeated_spans_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without strings of 400 bytes that also start elsewhere."""
     left = repeated_spans.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document, learned from all but a fifth that is held out."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return language_model.score_documents(docs, id_bucket(F.col("doc_id"), 5) == 1)
