@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campo.llm.text import texts_of
@@ -147,8 +147,8 @@ def repeated_starts(texts: DataFrame, passage: int = PASSAGE) -> DataFrame:
     found = texts.join(unsure, ["__a", "__b"]).dropDuplicates(["__a", "__b"]).select("__a", "__b", "text", "runs")
     found.mapInArrow(rank, "__a long, __b long, first long, passage long").write.parquet(f"{path}/starts")
     ranked = spark.read.parquet(f"{path}/starts")
-    twice = ranked.groupBy("passage").agg(F.count("*").alias("times")).where("times > 1").select("passage")
-    single = ranked.join(twice, "passage").select("__a", "__b", "first", F.lit(1).cast("long").alias("n"))
+    times = F.count("*").over(Window.partitionBy("passage"))
+    single = ranked.withColumn("times", times).where("times > 1").select("__a", "__b", "first", F.lit(1).cast("long").alias("n"))
     return whole.union(single)
 
 
