@@ -27,12 +27,13 @@ from campo.session import scratch_path
 END = b""  # no word is empty
 OWN_CLASSES, ENDINGS = 64, 64
 HIDDEN = 24
-LANES = 128  # texts read side by side
+LANES = 256  # texts read side by side
 STEPS = 16  # words per window of backpropagation
+READ_STEPS = 64  # words per window where nothing is learned
 ROUNDS = 3
 RATE = 0.01
 # Words whose counts every executor keeps in memory; the counts of others are joined.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 150_000
 
 Weights = dict[str, np.ndarray]
 
@@ -54,6 +55,16 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(words: DataFrame, most: int = KNOWN_WORDS) -> list[tuple[bytes, int]]:
+    """The words above the count that at most ``most`` words reach, the most frequent first."""
+    least, held = 1 << 62, 0
+    for r in words.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
+        if (held := held + r.words) > most:
+            break
+        least = r.n
+    return sorted(((bytes(r.word), r.n) for r in words.where(F.col("n") >= least).collect()), key=lambda x: (-x[1], x[0]))
+
+
 class Vocabulary:
     """Classes of all words, and counts of the frequent ones."""
 
@@ -102,18 +113,25 @@ def forward(w: Weights, h: np.ndarray, before: np.ndarray) -> tuple[np.ndarray,
     return states, held
 
 
-def log_chances(w: Weights, states: np.ndarray) -> np.ndarray:
-    logits = states @ w["o"] + w["b"]
-    logits -= logits.max(-1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(-1, keepdims=True))
+def chances(w: Weights, states: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each class's chance, still to be divided by the sum, and the log-chance of ``after``.
+
+    The states lie between -1 and 1, so the exponentials stay in range.
+    """
+    logits = states @ w["o"]
+    logits += w["b"]
+    own = logits[np.arange(len(logits)), after]
+    np.exp(logits, out=logits)
+    return logits, own - np.log(logits.sum(1))
 
 
 def gradient(w: Weights, states: np.ndarray, held: list, before: np.ndarray, after: np.ndarray, real: np.ndarray) -> Weights:
     """Of the mean loss over the steps that are ``real``, by backpropagation through the window."""
     n, flat = HIDDEN, states.reshape(-1, HIDDEN)
-    error = np.exp(log_chances(w, flat))
-    error[np.arange(len(flat)), after.ravel()] -= 1
-    error *= (real.ravel() / max(1, real.sum()))[:, None].astype(np.float32)
+    error, _ = chances(w, flat, after.ravel())
+    weight = (real.ravel() / max(1, real.sum())).astype(error.dtype)
+    error *= (weight / error.sum(1))[:, None]
+    error[np.arange(len(flat)), after.ravel()] -= weight
     g = {"x": np.zeros_like(w["x"]), "u": np.zeros_like(w["u"]), "v": np.zeros_like(w["v"]), "o": flat.T @ error, "b": error.sum(0)}
     from_out = (error @ w["o"].T).reshape(states.shape)
     back, into = np.zeros_like(states[0]), np.empty((*before.shape, 3 * n), np.float32)
@@ -133,7 +151,7 @@ def gradient(w: Weights, states: np.ndarray, held: list, before: np.ndarray, aft
     return g
 
 
-def windows(texts: list[np.ndarray]) -> Iterator[tuple[list[int], int, np.ndarray, np.ndarray, np.ndarray]]:
+def windows(texts: list[np.ndarray], most: int = STEPS) -> Iterator[tuple[list[int], int, np.ndarray, np.ndarray, np.ndarray]]:
     """Texts of like length side by side: ``texts, first step, before, after, real`` per window.
 
     Texts that have ended leave, so the ones that go on are always the first lanes.
@@ -141,9 +159,9 @@ def windows(texts: list[np.ndarray]) -> Iterator[tuple[list[int], int, np.ndarra
     order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
     for at in range(0, len(order), LANES):
         lanes = order[at : at + LANES]
-        for start in range(0, len(texts[lanes[0]]), STEPS):
+        for start in range(0, len(texts[lanes[0]]), most):
             lanes = [i for i in lanes if len(texts[i]) > start]
-            steps = min(STEPS, len(texts[lanes[0]]) - start)
+            steps = min(most, len(texts[lanes[0]]) - start)
             after, real = np.zeros((steps, len(lanes)), np.int32), np.zeros((steps, len(lanes)), bool)
             before = np.zeros((steps, len(lanes)), np.int32)
             for lane, i in enumerate(lanes):
@@ -169,11 +187,11 @@ def train(w: Weights, texts: list[np.ndarray], memory: Weights) -> None:
 def score(w: Weights, texts: list[np.ndarray]) -> np.ndarray:
     """Natural log-probability of each class sequence."""
     sums, h = np.zeros(len(texts)), None
-    for lanes, start, before, after, real in windows(texts):
+    for lanes, start, before, after, real in windows(texts, READ_STEPS):
         h = np.zeros((len(lanes), HIDDEN), np.float32) if start == 0 else h[: len(lanes)]
         states, _ = forward(w, h, before)
-        own = np.take_along_axis(log_chances(w, states), after[:, :, None], 2)[:, :, 0]
-        sums[lanes] += (own * real).sum(0, dtype=np.float64)
+        _, own = chances(w, states[real], after[real])
+        sums[lanes] += np.bincount(np.nonzero(real)[1], own, len(lanes))
         h = states[-1]
     return sums
 
@@ -230,7 +248,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     count_words(training).write.parquet(f"{path}/words")
     words = spark.read.parquet(f"{path}/words")
     all_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = [(bytes(r.word), r.n) for r in words.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()]
+    frequent = frequent_words(words)
     vocabulary = spark.sparkContext.broadcast(Vocabulary(frequent))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
