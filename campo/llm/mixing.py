@@ -49,7 +49,7 @@ def targets(sizes: list[int], weights: list[float], most: float = MOST_PASSES) -
         each = left / sum(weights[i] for i in open_)
         full = {i for i in open_ if each * weights[i] > most * sizes[i]}
         for i in full or open_:
-            given[i] = most * sizes[i] if full else each * weights[i]
+            given[i] = float(most * sizes[i]) if full else each * weights[i]
         if not full:
             break
         open_ -= full

@@ -76,7 +76,7 @@ def reach(sample: np.ndarray, groups: list[list[int]], distance: int, rows: int)
     for group in groups:
         own = np.bitwise_count(apart & np.uint64(sum(1 << b for b in group)))
         filed = np.cumsum([len(list(combinations(group, t))) for t in range(min(distance, 3) + 1)])
-        cost = [0.0] + [float((own <= t).mean()) * rows + 2 * float(filed[t]) for t in range(len(filed))]
+        cost = [0.0] + [float((own <= t).sum()) / max(1, own.size) * rows + 2 * float(filed[t]) for t in range(len(filed))]
         new: dict[int, tuple[float, list[int]]] = {}
         for used, (sum_, chosen) in best.items():
             for t, c in enumerate(cost):
