@@ -50,6 +50,12 @@ _DECIMAL_RE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _INTEGER_RE = r"^[+-]?[0-9]+$"
 
 
+def json_array(c: Column) -> Column:
+    """True where a text is a JSON array from end to end, give or take JSON white space."""
+    bare = F.btrim(c, F.lit(" \t\r\n"))
+    return bare.startswith("[") & bare.endswith("]")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campo.functions.text import SYMBOLS, is_integer_text, symbols_to_zero
+from campo.functions.text import SYMBOLS, is_integer_text, json_array, symbols_to_zero
 from campo.session import translate
 
 BODY_SCHEMA = (
@@ -90,7 +90,7 @@ def assess(replies: DataFrame, survey: Survey, units: Column | None = None) -> D
     loads). ``units`` is the product -> unit lookup map, required for surveys with units.
     """
     r = replies.where(F.col("survey") == F.lit(survey.name))
-    doc = F.when(F.ltrim("body").startswith("["), F.from_json("body", BODY_SCHEMA))
+    doc = F.when(json_array(F.col("body")), F.from_json("body", BODY_SCHEMA))
     r = r.withColumn("_doc", doc)
     res = F.get(F.col("_doc"), 0)["resultados"]
     k = survey.series_index

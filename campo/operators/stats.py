@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campo.functions.text import integer_text, long_text, symbol_flag, symbols_to_zero
+from campo.functions.text import integer_text, json_array, long_text, symbol_flag, symbols_to_zero
 from campo.session import translate
 
 # Coded fields of a record and the names they get in the raw tables: territory level,
@@ -47,10 +47,10 @@ MERGE_KEY = ["dataset", "cod_ibge", "cd_year", "cd_variable", "cd_category", "cd
 def parsed_body(body: Column | str = "body") -> Column:
     """The body as an array of records, or NULL unless it is a JSON array of objects.
 
-    The leading-bracket test keeps a bare JSON object from being read as a one-element array.
+    The bracket test keeps a bare JSON object, or an array with text after it, from being read.
     """
     b = F.col(body) if isinstance(body, str) else body
-    return F.when(F.ltrim(b).startswith("["), F.from_json(b, RECORD_SCHEMA))
+    return F.when(json_array(b), F.from_json(b, RECORD_SCHEMA))
 
 
 def with_records(replies: DataFrame) -> DataFrame:
@@ -235,11 +235,11 @@ def select_periods(replies: DataFrame, expression: str) -> DataFrame:
     )
 
 
-def approx_codes(replies: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_codes(replies: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """Approximate distinct municipalities and exact reply counts per (dataset, period)."""
     u = usable(replies).where(F.size("records") > 0)
     return u.groupBy("dataset", "period").agg(
-        F.approx_count_distinct("code", rsd).alias("approx_codes"), F.count(F.lit(1)).alias("n_replies")
+        F.hll_sketch_estimate(F.hll_sketch_agg("code", log2_buckets)).alias("approx_codes"), F.count(F.lit(1)).alias("n_replies")
     )
 
 

@@ -253,6 +253,7 @@ def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.option("sep", ";")
         .option("header", True)
+        .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")

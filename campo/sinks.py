@@ -1,18 +1,19 @@
 """Table sinks over a warehouse folder: create if absent, append, staged replace, reset.
 
 A table is a Parquet folder ``<warehouse>/<namespace>/<name>``. Appends are plain
-distributed writes. A replace first materialises the new rows in a staging folder under the
-session's checkpoint root, so a failure while computing them leaves the old table intact;
-only then is the table overwritten from the staged copy. Write errors always raise.
+distributed writes, refused when the types differ. A replace writes the new rows to a folder
+beside the table, moves the old table aside and the new one in its place; a failure at any
+point leaves or restores the old table. The old rows stay beside the table, in a hidden folder
+named ``.<name>-before-<id>``, for its owner to remove. Write errors always raise.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from campo.session import scratch_path
-
 MODES = ("append", "replace")
 
 
@@ -62,23 +63,41 @@ def append(df: DataFrame, path: str) -> None:
     """Append rows by column name; the table is created on the first rows."""
     spark = df.sparkSession
     if exists(spark, path):
-        target = spark.read.parquet(path).columns
+        target = {f.name: f.dataType for f in spark.read.parquet(path).schema}
         missing = [c for c in target if c not in df.columns]
         if missing:
             raise ValueError(f"rows for {path} lack columns {missing}")
         df = df.select(*target)
+        other = [f.name for f in df.schema if f.dataType.simpleString() != target[f.name].simpleString()]
+        if other:
+            raise ValueError(f"rows for {path} have other types in columns {other}")
     df.write.mode("append").parquet(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    fs, p = _fs(spark, source)
+    if not fs.rename(p, _fs(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def replace(df: DataFrame, path: str) -> None:
-    """Replace the table's rows with ``df``: stage the new rows completely, then swap them in."""
-    spark = df.sparkSession
-    staging = scratch_path(spark, "staging")
-    df.write.mode("errorifexists").parquet(staging)
+    """Replace the table's rows with ``df``: write the new rows completely, then swap them in."""
+    spark, (parent, _, name) = df.sparkSession, path.rstrip("/").rpartition("/")
+    mark = uuid.uuid4().hex[:12]
+    new, old = f"{parent}/.{name}-new-{mark}", f"{parent}/.{name}-before-{mark}"
     try:
-        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(new)
+        if there := exists(spark, path):
+            move(spark, path, old)
+        try:
+            move(spark, new, path)
+        except Exception:
+            if there:
+                move(spark, old, path)
+            raise
     finally:
-        remove_own(spark, staging)
+        remove_own(spark, new)
+    spark.catalog.refreshByPath(path)
 
 
 def write(df: DataFrame, path: str, mode: str) -> None:

@@ -47,7 +47,8 @@ class HttpTransport:
 
 
 def _fetch_one(request: dict, transport, max_attempts: int, delay_seconds: float) -> dict:
-    start = int(request.get("prior_attempts") or 0)
+    prior = request.get("prior_attempts")
+    start = 0 if prior is None or prior != prior else int(prior)  # pandas turns a missing count into NaN
     status = body = error = None
     attempt = start
     for attempt in range(start + 1, start + max_attempts + 1):
@@ -128,6 +129,7 @@ def retry_until_complete(
                 requests.join(progress, key, "left")
                 .where(~F.coalesce(F.col("_ok"), F.lit(False)))
                 .where(F.coalesce(F.col("prior_attempts"), F.lit(0)) < budget)
+                .withColumn("prior_attempts", F.coalesce(F.col("prior_attempts"), F.lit(0)))
                 .drop("_ok")
             )
         else:

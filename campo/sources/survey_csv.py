@@ -70,7 +70,7 @@ SOURCES = {
     ),
 }
 
-# Widest line the parser reads; fields past it are ignored (headers have at most ~30).
+# Fields read of a data line; lines are only loaded under headers with at most ~30 names.
 MAX_FIELDS = 64
 
 _QUOTED = r'"([^"]|"")*"'
@@ -111,7 +111,8 @@ def header_gate(lines: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
     """Per file: header names, missing and extra names against its source, pass flag and the
     number of non-empty data lines. One partial aggregation keyed by file."""
     text = line_text(lines, encoding)
-    fields, n = split_fields(text)
+    width = lines.where("line_no = 0").agg(F.max(split_fields(text)[1])).first()[0]
+    fields, n = split_fields(text, max_fields=max(1, width or 1))
     header = F.transform(F.slice(fields, 1, n), lambda x: F.coalesce(x, F.lit("")))
     is_header = F.col("line_no") == 0
     name = F.col("file_name") if "file_name" in lines.columns else F.lit(None).cast("string")
