@@ -14,14 +14,14 @@ from __future__ import annotations
 
 import io
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SKIPPABLE = 0x184D2A50
@@ -81,20 +81,28 @@ class TokenFile:
         return [self.read(i) for i in np.flatnonzero((self.index["doc_id"] == doc_id) & (self.index["has_id"] == 1))]
 
 
-def write_token_files(tokens: DataFrame, path: str) -> None:
-    """Write ``doc_id, ids`` to a new folder, one file per partition, in the order they have."""
+def write_token_files(rows: DataFrame, path: str, encode: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter) -> None:
+    """Write ``doc_id, ids`` to a new folder, one file per partition, in the order they have.
+
+    ``encode`` makes them from batches of ``rows`` in the task that writes them, so that ids
+    need not pass from one Python worker to the next.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for b in batches for row in zip(b.column("doc_id").to_pylist(), b.column("ids").to_pylist(), strict=True))
+        rows = (row for b in encode(batches) for row in zip(b.column("doc_id").to_pylist(), b.column("ids").to_pylist(), strict=True))
         for part in pack_file(rows):
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.binary())], ["value"])
 
-    packed = tokens.select("doc_id", "ids").mapInArrow(pack, "value binary")
+    packed = rows.mapInArrow(pack, "value binary")
     packed.select(F.col("value").cast("string")).write.text(path, lineSep=SEPARATOR.decode("ascii"))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, start, ids`` of every document, ``start`` counting the ids before it in all files."""
+def read_token_files(spark: SparkSession, path: str, *wanted: Column) -> DataFrame:
+    """``doc_id, start`` and what is wanted of ``ids``, by default the ids, for every document.
+
+    ``start`` counts the ids before it in all files. Columns in ``wanted`` are made from ``ids``
+    where a file is read, so that only they are moved when the files' counts are added up.
+    """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +130,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # One row per file: a running total over the file names, which follow the partitions.
     before = files.mapInArrow(count, "path string, n long").select("path", (F.sum("n").over(Window.orderBy("path")) - F.col("n")).alias("before"))
     read = files.mapInArrow(unpack, "path string, doc_id long, start long, ids binary")
-    return read.join(before, "path").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")
+    read = read.select("path", "doc_id", "start", *(wanted or ["ids"]))
+    return read.join(before, "path").withColumn("start", F.col("start") + F.col("before")).drop("path", "before")
 
 
 def in_id_order(docs: DataFrame, partitions: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -84,12 +84,8 @@ def share_tokenizer(docs: DataFrame, file: str) -> str:
     return os.path.basename(file)
 
 
-def token_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2) -> DataFrame:
-    """``doc_id, ids`` per row of ``docs``: the text's token ids and then ``end_id``.
-
-    ``ids`` is binary: little-endian unsigned 32-bit integers. A null or empty text holds the
-    end id only. Repeated rows stay repeated.
-    """
+def id_encoder(docs: DataFrame, tokenizer_file: str, end_id: int = 2) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for tasks on ``docs``: batches of ``doc_id, text`` in, ``doc_id, ids`` out."""
     name = share_tokenizer(docs, tokenizer_file)
     end = np.array([end_id], dtype="<u4").tobytes()
 
@@ -99,5 +95,14 @@ def token_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2) -> Da
             ids = [i + end for i in words.encode(texts_of(batch))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
+    return encode
+
+
+def token_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2) -> DataFrame:
+    """``doc_id, ids`` per row of ``docs``: the text's token ids and then ``end_id``.
+
+    ``ids`` is binary: little-endian unsigned 32-bit integers. A null or empty text holds the
+    end id only. Repeated rows stay repeated.
+    """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
-    return source.mapInArrow(encode, "doc_id long, ids binary")
+    return source.mapInArrow(id_encoder(docs, tokenizer_file, end_id), "doc_id long, ids binary")
