@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from campo.llm.text import pieces_of
 
-PAGE = 96  # entries per node
+PAGE = 512  # entries per node
 TREE = 16_384  # vectors per tree
 
 
@@ -61,7 +61,13 @@ class MTree:
             near = np.arange(len(entries)) if to_parent is None else np.flatnonzero(np.abs(away - to_parent) <= reach)
             if children is None:
                 rows = entries[near]
-                found = [x for x in zip((self.exact[rows] @ query).tolist(), (-ids[rows]).tolist(), strict=True) if x[1] != (None if own is None else -own)]
+                scores = self.exact[rows] @ query
+                if len(best) == k:  # few pages hold anything that is good enough by now
+                    good = scores >= best[-1][0]
+                    rows, scores = rows[good], scores[good]
+                found = [x for x in zip(scores.tolist(), (-ids[rows]).tolist(), strict=True) if x[1] != (None if own is None else -own)]
+                if not found:
+                    continue
                 best = heapq.nlargest(k, best + found)
                 if len(best) == k:
                     limit = np.sqrt(max(0.0, length + self.longest - 2 * best[-1][0])) + slack
@@ -114,7 +120,8 @@ def nearest(candidates: DataFrame, queries: DataFrame, k: int = 5, tree: int = T
                     out += [(vec_id, i, score) for score, i in built.search(v, k, ids, vec_id)]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], pa.int64()) for i in range(3)], ["query_id", "vec_id", "score"])
 
-    dealt = rows.union(asked).repartition(trees, "tree").sortWithinPartitions("tree", "n", "kind", "vec_id")
+    # More ranges than trees, so that every tree gets a task of its own.
+    dealt = rows.union(asked).repartitionByRange(4 * trees, "tree").sortWithinPartitions("tree", "n", "kind", "vec_id")
     best = dealt.mapInArrow(answer, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
