@@ -55,7 +55,10 @@ def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     labels = read_table(spark, root, "labels").select("doc_id", "quality")
     held_out = id_bucket(F.col("doc_id"), 5) == 0
-    weights = quality_classifier.fit(docs.join(labels.where(~held_out & F.col("quality").isNotNull()), "doc_id"))
+    # Examples are chosen by id before any text is read; their number is bounded.
+    usable = labels.where(~held_out & F.col("quality").isNotNull())
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(quality_classifier.MOST_EXAMPLES)
+    weights = quality_classifier.fit(docs.join(F.broadcast(chosen), "doc_id"))
     scored = quality_classifier.score(docs, weights)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
