@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import struct
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -14,17 +16,24 @@ from pyspark.sql import functions as F
 
 from campo.llm.text import texts_of
 
-# Words remembered per Python worker. The memory is emptied when full, which costs time only.
-REMEMBERED_WORDS = 700_000
+# New words that a Python worker remembers before it starts afresh. The words before those are
+# kept until then, so that words in steady use are never encoded twice.
+REMEMBERED_WORDS = 450_000
+
+# Byte-level vocabularies spell each byte as a printable character: its own where it has one,
+# else the next free one from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SPELLING = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - _PRINTABLE))}
 
 
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    Holds for tokenizers that ignore case and merge neither across white space nor between a
-    letter and a punctuation mark. New words go to the tokenizer
-    in one call, parted by its end token, which cannot occur inside a word's own ids; words
-    that spell a special token are encoded by themselves.
+    Holds for byte-level tokenizers that ignore case and merge neither across white space nor
+    between a letter and a punctuation mark. Words of lower-case letters go straight to the
+    vocabulary model, as nothing in them is left to normalise or split. Other new words go to
+    the tokenizer in one call, parted by its end token, which cannot occur inside a word's own
+    ids; words that spell a special token are encoded by themselves.
     """
 
     def __init__(self, file: str):
@@ -36,6 +45,7 @@ class WordEncoder:
         self.part = self.special[-1]
         self.part_id = self.tokenizer.token_to_id(self.part)
         self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
@@ -48,6 +58,17 @@ class WordEncoder:
             self.known[word] = b"".join(map(self.known.__getitem__, own))
 
     def look_up(self, new: list[bytes]) -> None:
+        model, mixed = self.tokenizer.model, []
+        for word in new:
+            text = word.decode("utf-8", "replace")
+            if text.isalpha() and (word.isalpha() or text == unicodedata.normalize("NFC", text).lower()):
+                ids = [token.id for token in model.tokenize(word.decode("latin-1").translate(BYTE_SPELLING))]
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                mixed.append(word)
+        self.look_up_mixed(mixed)
+
+    def look_up_mixed(self, new: list[bytes]) -> None:
         texts = [w.decode("utf-8", "replace") for w in new]
         plain = [i for i, t in enumerate(texts) if not any(s in t for s in self.special)]
         for i in set(range(len(new))) - set(plain):
@@ -65,10 +86,11 @@ class WordEncoder:
         for at in range(0, len(texts), 256):
             split = [t.split() for t in texts[at : at + 256]]
             if len(self.known) > REMEMBERED_WORDS:
-                self.known = {}
-            known = self.known
+                self.known, self.before = {}, self.known
+            known, before = self.known, self.before
             if new := [w for w in set().union(*split) if w not in known]:
-                self.learn(new)
+                known.update((w, before[w]) for w in new if w in before)
+                self.learn([w for w in new if w not in known])
             for ws in split:
                 yield b"".join(map(known.__getitem__, ws))
 
