@@ -2,14 +2,11 @@
 
 Counting profiles are one aggregation pass per table with many aggregate expressions; the
 single wide result row is then unpivoted with ``explode`` of an array of structs, and
-partial aggregation keeps the shuffle to one row per task. The distinct-value profile
-unpivots cells first so each column is its own aggregation group with one sketch.
+partial aggregation keeps the shuffle to one row per task.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,72 +38,22 @@ def _unpivot(wide: DataFrame, key: str, names: list[str], fields: list[str]) ->
     return wide.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
-# Columns whose sketch estimate is below this many distinct texts are counted exactly.
-EXACT_DISTINCT_BELOW = 10_000
-
-
-def _long(raw: DataFrame, table: str) -> DataFrame:
-    """(raw_table, column_name, v): one row per cell, so each column is one aggregation group."""
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("v")) for c in raw.columns])
-    return raw.select(F.lit(table).alias("raw_table"), F.explode(cells).alias("p")).select("raw_table", "p.*")
-
-
-def column_profiles(
-    raws: dict[str, DataFrame], rsd: float = 0.01, exact_below: int = EXACT_DISTINCT_BELOW
-) -> DataFrame:
-    """Per table and column: rows, NULLs and distinct non-NULL texts.
+def column_profile(raw: DataFrame, table: str, log2_buckets: int = 14) -> DataFrame:
+    """Per column of ``raw``: rows, NULLs and approximately how many distinct non-NULL texts.
 
-    One pass over the cells of all tables (unpivoted, one aggregation group per column)
-    counts rows and NULLs and keeps a HyperLogLog++ sketch per column; partial aggregation
-    sends one row per column and task to the shuffle. Columns the sketch puts under
-    ``exact_below`` are then counted exactly in a second pass that reads only those columns,
-    shuffling at most that many distinct texts each; small counts must be exact because a
-    5% band around them is narrower than one. Large counts keep the sketch estimate
-    (relative error ``rsd``). The summary brought to the driver has one row per column.
+    One pass with a HyperLogLog sketch of fixed size per column. Sketches list their values
+    while they are few, so small counts are exact; large ones are off by about 1%.
     """
-    spark = next(iter(raws.values())).sparkSession
-    cells = reduce(DataFrame.unionByName, [_long(raw, t) for t, raw in raws.items()])
-    summary = (
-        cells.groupBy("raw_table", "column_name")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_if(F.col("v").isNull()).alias("n_null"),
-            F.approx_count_distinct("v", rsd).alias("sketch"),
-        )
-        .collect()
-    )
-    by_column = {(r["raw_table"], r["column_name"]): r for r in summary}
-    small = {t: [c for c in raw.columns if by_column[(t, c)]["sketch"] < exact_below] for t, raw in raws.items()}
-    rows = [
-        (t, c, by_column[(t, c)]["n_rows"], by_column[(t, c)]["n_null"], by_column[(t, c)]["sketch"], c in small[t])
-        for t, raw in raws.items()
-        for c in raw.columns
-    ]
-    schema = "raw_table string, column_name string, n_rows bigint, n_null bigint, sketch bigint, is_small boolean"
-    base = spark.createDataFrame(rows, schema)
-    # The recount scans only the small columns, so the Parquet reader prunes the rest.
-    parts = [_long(raw.select(*[F.col(f"`{c}`") for c in small[t]]), t) for t, raw in raws.items() if small[t]]
-    small_cells = reduce(DataFrame.unionByName, parts) if parts else cells.limit(0)
-    exact = (
-        small_cells.where(F.col("v").isNotNull())
-        .distinct()
-        .groupBy("raw_table", "column_name")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return base.join(F.broadcast(exact), ["raw_table", "column_name"], "left").select(
-        "raw_table",
-        "column_name",
-        "n_rows",
-        "n_null",
-        F.coalesce(F.col("exact"), F.when(F.col("is_small"), F.lit(0)), F.col("sketch"))
-        .cast("bigint")
-        .alias("approx_distinct"),
-    )
-
-
-def column_profile(raw: DataFrame, table: str, rsd: float = 0.01, exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
-    """:func:`column_profiles` of a single table."""
-    return column_profiles({table: raw}, rsd, exact_below)
+    aggs = []
+    for c in raw.columns:
+        col = F.col(f"`{c}`")
+        aggs += [
+            F.count(F.lit(1)).alias(f"{c}__n_rows"),
+            F.count_if(col.isNull()).alias(f"{c}__n_null"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, log2_buckets)), F.lit(0)).alias(f"{c}__approx_distinct"),
+        ]
+    out = _unpivot(raw.agg(*aggs), "column_name", raw.columns, ["n_rows", "n_null", "approx_distinct"])
+    return out.select(F.lit(table).alias("raw_table"), "*")
 
 
 def measure_quantiles(raw: DataFrame, group: str, measure: str, accuracy: int = 10_000) -> DataFrame:
@@ -127,10 +74,18 @@ def measure_quantiles(raw: DataFrame, group: str, measure: str, accuracy: int =
 
 
 def duplicate_rows(raw: DataFrame, table: str) -> DataFrame:
-    """Distinct raw rows occurring two or more times, NULL equal to NULL, with their count."""
+    """Distinct raw rows occurring two or more times, NULL equal to NULL, with their count.
+
+    Rows are counted by a hash first, so that only rows whose hash repeats are shuffled whole.
+    """
     cols = raw.columns
+    # The hash passes over NULLs, so the places that hold them are part of its input.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    hashed = raw.withColumn("_h", F.xxhash64(*cols, nulls))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_h")
     return (
-        raw.groupBy(*cols)
+        hashed.join(repeated, "_h", "left_semi")
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= 2)
         .select(F.lit(table).alias("raw_table"), F.array(*[F.col(c) for c in cols]).alias("row_values"), "n")

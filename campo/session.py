@@ -93,14 +93,3 @@ def translate(c, mapping):
     """Whole-value translation: the mapped text when ``c`` is a key of ``mapping``, else ``c``."""
     hit = F.coalesce(F.map_contains_key(mapping, c), F.lit(False))
     return F.when(hit, F.try_element_at(mapping, c)).otherwise(c)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has task slots.
-
-    A small landed table can come back as one or two splits, leaving most cores idle in the
-    stages that follow; such a scan is round-robin repartitioned to the default parallelism.
-    Large inputs already have enough splits and pass through untouched (no extra shuffle).
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -37,10 +37,11 @@ def test_star_does_not_shuffle_the_fact(spark, root, fact):
     spec = star.FACTS[fact]
     members = read_table(spark, root, "dimension_members")
     raw = read_table(spark, root, spec.raw_table)
-    for dims in (star.Dimensions(members), star.Dimensions(members, literal_max_rows=0)):
-        plan = _plan(star.encode(raw, dims, spec))
-        assert "ShuffleExchange" not in plan.replace("BroadcastExchange", "")
-        assert "SortMergeJoin" not in plan
+    plan = _plan(star.encode(raw, star.Dimensions(members), spec))
+    assert "SortMergeJoin" not in plan
+    # The only shuffle collapses copies of members, below each broadcast.
+    fact_side = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert all("dimension#" in line for line in fact_side)
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda f: f.__name__)

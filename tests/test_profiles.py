@@ -57,11 +57,10 @@ def test_approx_codes_within_five_percent(spark, duck, root):
         assert got[k][1] == n and abs(got[k][0] - c) <= round(0.05 * c)
 
 
-@pytest.mark.parametrize("rsd", [0.01])
-def test_profile_small_columns_are_exact(spark, rsd):
-    # Made-up column with four values: the sketch alone may merge two of them.
+def test_profile_small_columns_are_exact(spark):
+    # Made-up column with four values.
     from campo.operators.profile import column_profile
 
     df = spark.createDataFrame([(v,) for v in ["GENÉRICO", "ESPECIALIDADE", "BIOLÓGICO", "NÃO SE APLICA", None] * 50], "t string")
-    row = column_profile(df, "x", rsd).collect()[0]
+    row = column_profile(df, "x").collect()[0]
     assert (row["n_rows"], row["n_null"], row["approx_distinct"]) == (250, 50, 4)
