@@ -131,9 +131,9 @@ def latest_per_cell(ok: DataFrame) -> DataFrame:
 
     A ``max_by`` aggregation, so each task forwards only its best reply per cell.
     """
-    others = [c for c in ok.columns if c not in ("code", "year")]
     order = F.struct("fetched_at", "request_id")
-    return ok.groupBy("code", "year").agg(F.max_by(F.struct(*others), order).alias("_w")).select("code", "year", "_w.*")
+    winner = F.max_by(F.struct("request_id", "fetched_at", "results"), order)
+    return ok.groupBy("code", "year").agg(winner.alias("_w")).select("code", "year", "_w.*")
 
 
 def flatten(

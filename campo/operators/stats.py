@@ -72,8 +72,9 @@ def records(replies: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     Empty arrays give no rows; a request fetched twice contributes its records twice.
     ``carry`` names extra reply columns to keep (for ordering, e.g. ``fetched_at``).
     """
-    u = usable(replies)
-    exploded = u.select("dataset", "request_id", *carry, F.posexplode("records").alias("_pos", "_r"))
+    # A body that is no JSON array parses to NULL, which explodes to nothing.
+    answered = replies.where(F.col("status") == 200)
+    exploded = answered.select("dataset", "request_id", *carry, F.posexplode(parsed_body()).alias("_pos", "_r"))
     return exploded.select(
         "dataset",
         "request_id",
@@ -89,18 +90,18 @@ def table_rows(replies: DataFrame) -> DataFrame:
 
 
 def latest_usable(replies: DataFrame) -> DataFrame:
-    """The most recently fetched usable reply per (dataset, code, period), as a reply row.
+    """The most recently fetched usable reply per (dataset, code, period): its id, fetch time
+    and records.
 
     Ties on fetch time go to the greatest request_id. An aggregation with ``max_by`` rather
     than a window: each task keeps only its best reply per request before the shuffle, so a
     request fetched very many times cannot pile up in one task.
     """
     u = usable(replies)
-    others = [c for c in u.columns if c not in ("dataset", "code", "period")]
     order = F.struct("fetched_at", "request_id")
     return (
         u.groupBy("dataset", "code", "period")
-        .agg(F.max_by(F.struct(*others), order).alias("_w"))
+        .agg(F.max_by(F.struct("request_id", "fetched_at", "records"), order).alias("_w"))
         .select("dataset", "code", "period", "_w.*")
     )
 
@@ -172,6 +173,35 @@ def merged(replies: DataFrame) -> DataFrame:
     )
 
 
+def revisions(replies: DataFrame) -> DataFrame:
+    """Figures that a later reply changed, one row per figure and reply that differs from the
+    nearest earlier reply holding it.
+
+    Replies follow each other by fetch time, then request_id; the last of a figure's values in
+    one reply counts. ``change`` is set where both values are integers.
+    """
+    r = records(replies, carry=("fetched_at",))
+    last = r.groupBy(*MERGE_KEY, "request_id", "fetched_at").agg(F.max_by(F.struct("value"), "_pos").alias("_v"))
+    before = F.lag(F.struct("request_id", "_v.value")).over(Window.partitionBy(*MERGE_KEY).orderBy("fetched_at", "request_id"))
+    both = last.select(*MERGE_KEY, "request_id", "_v.value", before.alias("_old"))
+    change = long_text("value").cast("decimal(38,0)") - long_text("_old.value").cast("decimal(38,0)")
+    return both.where(F.col("_old").isNotNull() & ~F.col("value").eqNullSafe(F.col("_old.value"))).select(
+        *MERGE_KEY,
+        "request_id",
+        F.col("_old.request_id").alias("old_request_id"),
+        F.col("_old.value").alias("old_value"),
+        "value",
+        change.cast("decimal(38,0)").alias("change"),
+    )
+
+
+def planted_area(replies: DataFrame, dataset: str, variable_name: str) -> DataFrame:
+    """Planted area per municipality and requested year over all crops, from latest replies."""
+    latest = latest_usable(replies.where(F.col("dataset") == F.lit(dataset)))
+    rec = latest.select("code", integer_text("period").alias("year"), F.explode("records").alias("_r"))
+    return rec.where(F.col("_r.D3N") == F.lit(variable_name)).groupBy("code", "year").agg(F.sum(long_text("_r.V")).alias("area_ha"))
+
+
 def pending(replies: DataFrame, codes: DataFrame, datasets: list[str], years: list[int]) -> DataFrame:
     """Grid cells (dataset, code, period) without a usable reply.
 

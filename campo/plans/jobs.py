@@ -40,18 +40,7 @@ def encode_fact(raw: DataFrame, members: DataFrame, warehouse: str, fact: str, m
     path = sinks.table_location(warehouse, FACT_NAMESPACE, fact)
     reject_path = sinks.table_location(warehouse, FACT_NAMESPACE, f"{fact}_rejects")
     rows = star.encode(raw, dims, spec)
-    if fact == "market":
-        staging = scratch_path(spark, "staging")
-        if mode == "append":
-            rows.write.mode("append").partitionBy("safra").parquet(path)
-        else:
-            rows.write.mode("errorifexists").partitionBy("safra").parquet(staging)
-            try:
-                spark.read.parquet(staging).write.mode("overwrite").partitionBy("safra").parquet(path)
-            finally:
-                sinks.remove_own(spark, staging)
-    else:
-        sinks.write(rows, path, mode)
+    sinks.write(rows, path, mode, *(["safra"] if fact == "market" else []))
     sinks.write(star.rejects(raw, dims, spec), reject_path, mode)
     return spark.read.parquet(reject_path)
 

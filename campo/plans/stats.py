@@ -30,6 +30,7 @@ REFERENCE_SQL_QUERIES = (
     "latest_periods",
     "period_selection",
     "stats_crop_area_by_state",
+    "stats_value_revisions",
 )
 
 
@@ -66,6 +67,11 @@ def stats_table_merge(spark: SparkSession, root: str) -> DataFrame:
     return ops.merged(replies(spark, root))
 
 
+def stats_value_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Official figures that a later fetch changed, with the old and the new value."""
+    return ops.revisions(replies(spark, root))
+
+
 def stats_pending_requests(spark: SparkSession, root: str) -> DataFrame:
     """(dataset, code, period) grid cells still without a usable reply."""
     r = replies(spark, root)

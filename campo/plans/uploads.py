@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from campo import sinks
-from campo.operators import star
 from campo.operators import uploads as ops
+from campo.plans import jobs
 from campo.session import scratch_path
 from campo.sources import survey_csv as csv
 from campo.sources.tables import read_table
@@ -101,45 +101,35 @@ def upload_forward_fill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_and_encode(lines_df: DataFrame, members: DataFrame, warehouse: str) -> DataFrame:
-    """Upload survey files (append), then encode each loaded source into its fact.
+    """Upload survey files (append), then encode the rows of this run into their facts.
 
     Raw tables are written first; each fact is appended to ``distribution/<fact>`` and its
     reject report to ``distribution/<fact>_rejects``. Returns one row per source: files
-    passed and failed, rows loaded, fact rows written and rows rejected.
+    passed and failed, rows loaded, fact rows written and rows rejected, all of this run.
     """
     spark = lines_df.sparkSession
-    report = upload_survey_files(lines_df, warehouse, mode="append").cache()
-    dims = star.Dimensions(members)
-    sinks.create_namespace(spark, warehouse, FACT_NAMESPACE)
-    files = {
-        r["source"]: (r["files_passed"], r["files_failed"])
-        for r in report.groupBy("source")
-        .agg(F.count_if("passed").alias("files_passed"), F.count_if(~F.col("passed")).alias("files_failed"))
-        .collect()
-    }
+    report = upload_survey_files(lines_df, warehouse, mode="append")
+    counts = report.groupBy("source").agg(F.count_if("passed").alias("passed"), F.count_if(~F.col("passed")).alias("failed"))
+    files = {r["source"]: (r["passed"], r["failed"]) for r in counts.collect()}
+    staged = scratch_path(spark, "loaded-rows")
+    csv.data_rows(lines_df, csv.header_gate(lines_df)).write.parquet(staged)
+    loaded = spark.read.parquet(staged)
     summary = []
     for src in csv.SOURCES.values():
-        raw = spark.read.parquet(sinks.table_location(warehouse, RAW_NAMESPACE, src.raw_table))
-        spec = star.FACTS[src.fact]
-        fact_path = sinks.table_location(warehouse, FACT_NAMESPACE, src.fact)
-        reject_path = sinks.table_location(warehouse, FACT_NAMESPACE, f"{src.fact}_rejects")
-        sinks.append(star.encode(raw, dims, spec), fact_path)
-        sinks.append(star.rejects(raw, dims, spec), reject_path)
-        passed, failed = files.get(src.name, (0, 0))
-        summary.append(
-            (
-                src.name,
-                passed,
-                failed,
-                raw.count(),
-                spark.read.parquet(fact_path).count(),
-                spark.read.parquet(reject_path).count(),
-            )
-        )
+        raw = csv.raw_table_rows(loaded, src)
+        tables = [sinks.table_location(warehouse, FACT_NAMESPACE, name) for name in (src.fact, f"{src.fact}_rejects")]
+        before = [_row_count(spark, path) for path in tables]
+        jobs.encode_fact(raw, members, warehouse, src.fact)
+        written = [_row_count(spark, path) - n for path, n in zip(tables, before, strict=True)]
+        summary.append((src.name, *files.get(src.name, (0, 0)), raw.count(), *written))
     schema = "source string, files_passed bigint, files_failed bigint, rows_loaded bigint, fact_rows bigint, rows_rejected bigint"
     return spark.createDataFrame(summary, schema)
 
 
+def _row_count(spark: SparkSession, path: str) -> int:
+    return spark.read.parquet(path).count() if sinks.exists(spark, path) else 0
+
+
 def survey_load_and_encode(spark: SparkSession, root: str) -> DataFrame:
     """Upload every landed survey file and encode each source, reporting counts per source.
 

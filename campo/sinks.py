@@ -59,7 +59,7 @@ def create_if_absent(spark: SparkSession, path: str, schema: StructType) -> bool
     return True
 
 
-def append(df: DataFrame, path: str) -> None:
+def append(df: DataFrame, path: str, *partition_by: str) -> None:
     """Append rows by column name; the table is created on the first rows."""
     spark = df.sparkSession
     if exists(spark, path):
@@ -71,7 +71,12 @@ def append(df: DataFrame, path: str) -> None:
         other = [f.name for f in df.schema if f.dataType.simpleString() != target[f.name].simpleString()]
         if other:
             raise ValueError(f"rows for {path} have other types in columns {other}")
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").partitionBy(*_parted(df, partition_by)).parquet(path)
+
+
+def _parted(df: DataFrame, columns: tuple[str, ...]) -> tuple[str, ...]:
+    """The columns to partition by: none without rows, as no file would then hold the schema."""
+    return () if columns and df.isEmpty() else columns
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -80,13 +85,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def replace(df: DataFrame, path: str) -> None:
+def replace(df: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the table's rows with ``df``: write the new rows completely, then swap them in."""
     spark, (parent, _, name) = df.sparkSession, path.rstrip("/").rpartition("/")
     mark = uuid.uuid4().hex[:12]
     new, old = f"{parent}/.{name}-new-{mark}", f"{parent}/.{name}-before-{mark}"
     try:
-        df.write.mode("errorifexists").parquet(new)
+        df.write.mode("errorifexists").partitionBy(*_parted(df, partition_by)).parquet(new)
         if there := exists(spark, path):
             move(spark, path, old)
         try:
@@ -100,12 +105,12 @@ def replace(df: DataFrame, path: str) -> None:
     spark.catalog.refreshByPath(path)
 
 
-def write(df: DataFrame, path: str, mode: str) -> None:
+def write(df: DataFrame, path: str, mode: str, *partition_by: str) -> None:
     check_mode(mode)
     if mode == "append":
-        append(df, path)
+        append(df, path, *partition_by)
     else:
-        replace(df, path)
+        replace(df, path, *partition_by)
 
 
 def reset(spark: SparkSession, path: str) -> None:

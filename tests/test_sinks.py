@@ -43,3 +43,12 @@ def test_wide_headers_are_reported_in_full(spark):
     line = bytearray(";".join(names).encode())
     lines = spark.createDataFrame([(1, "base_mercado", "f.csv", 0, line)], "file_id long, source string, file_name string, line_no int, line binary")
     assert header_gate(lines).first().extra == sorted(names)
+
+
+def test_partitioned_table_may_start_empty(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.createDataFrame([(1, 2020), (2, 2021)], "a int, year int")
+    sinks.append(rows.limit(0), path, "year")
+    assert spark.read.parquet(path).count() == 0
+    sinks.append(rows, path, "year")
+    assert sorted((r["a"], r["year"]) for r in spark.read.parquet(path).collect()) == [(1, 2020), (2, 2021)]

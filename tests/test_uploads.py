@@ -14,6 +14,7 @@ from campo.functions.text import MISSING_TOKENS
 from campo.operators import uploads as upload_ops
 from campo.plans import uploads
 from campo.sources import survey_csv
+from campo.sources.tables import read_table
 from tests.compare import assert_same_rows
 
 
@@ -146,3 +147,13 @@ def test_upload_job_append_replace_and_failed_replace(spark, tmp_path):
     assert spark.read.parquet(path).where(F.col("categoria") == "v").count() == 1
     with pytest.raises(ValueError):
         uploads.upload_survey_files(frame([(5, good)]), wh, mode="upsert")
+
+
+def test_second_upload_encodes_only_its_own_rows(spark, root, tmp_path):
+    lines_df = uploads.lines(spark, root).where("file_id % 3 = 0")
+    members = read_table(spark, root, "dimension_members")
+    first = uploads.load_and_encode(lines_df, members, str(tmp_path)).orderBy("source").collect()
+    again = uploads.load_and_encode(lines_df, members, str(tmp_path)).orderBy("source").collect()
+    assert first == again and sum(r["fact_rows"] for r in first) > 0
+    total = sum(spark.read.parquet(f"{tmp_path}/distribution/{f}").count() for f in ("market", "purchase_place", "indicator"))
+    assert total == 2 * sum(r["fact_rows"] for r in first)
