@@ -18,7 +18,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campo.llm import simhash
 from campo.llm.text import BLANK_BYTES, texts_of
+from campo.session import scratch_path
 
 DOCUMENTS = 10  # a line in so many documents goes
 SHARDS = 64
@@ -114,6 +116,27 @@ def count_lines(docs: DataFrame) -> DataFrame:
     return found.groupBy("shard", "key").agg(F.sum("documents").alias("documents"))
 
 
+def count_lines_of_groups(docs: DataFrame) -> DataFrame:
+    """As :func:`count_lines`, but copies and near copies of a text count as one document.
+
+    So a text that is there many times keeps its lines, and one of its copies can stay whole.
+    """
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "line-groups")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = texts_of(batch)
+            prints = np.array([simhash.fingerprint(t) for t in texts], np.uint64).view(np.int64)
+            keys = [[k for k in dict.fromkeys(line_keys(t)) if k] for t in texts]
+            yield pa.RecordBatch.from_arrays([pa.array(prints), pa.array(keys, pa.list_(pa.binary()))], ["fingerprint", "keys"])
+
+    docs.select("text").mapInArrow(read, "fingerprint long, keys array<binary>").distinct().write.parquet(path)
+    lines = simhash.grouped(spark.read.parquet(path)).select("root", F.explode("keys").alias("key"))
+    found = lines.groupBy("key").agg(F.countDistinct("root").alias("documents"))
+    shard = F.conv(F.hex(F.substring("key", 1, 1)), 16, 10).cast("int") % SHARDS
+    return found.select(shard.alias("shard"), "key", "documents")
+
+
 def build_filters(counts: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
     """A filter per shard over the lines in at least ``documents`` documents."""
 

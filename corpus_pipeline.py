@@ -29,8 +29,8 @@ def reject_bad_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lines found in ten documents or more go from all of them."""
-    index = line_dedup.LineIndex(line_dedup.count_lines(docs), None).save(scratch_path(spark, "line-index"))
+    """Lines found in ten documents or more go from all of them; near copies count as one."""
+    index = line_dedup.LineIndex(line_dedup.count_lines_of_groups(docs), None).save(scratch_path(spark, "line-index"))
     return _like(docs, line_dedup.drop_common_lines(docs, index))
 
 

@@ -123,6 +123,23 @@ def test_common_lines_go(spark, docs, empty):
     assert line_dedup.drop_common_lines(empty, index).count() == 0
 
 
+def test_a_text_with_many_copies_leaves_the_pipeline_once(spark):
+    import corpus_pipeline
+
+    # Made up for the test: 20 copies, 20 near copies, and 12 texts that share one line.
+    rng = random.Random(5)
+    line = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(3, 7))) for _ in range(n))
+    copied, story, notice = "\n".join(line(30) for _ in range(8)), [line(40) for _ in range(20)], line(8)
+    texts = [copied] * 20 + ["\n".join([*story, f"{line(1)} {story[0]}"]) for _ in range(20)] + [f"{line(150)}\n{notice}" for _ in range(12)]
+    left = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        left = stage(spark, left, "")
+    left = {r.doc_id: r.text for r in left.collect()}
+    assert [t for i, t in left.items() if i < 20] == [copied]
+    assert [t.split("\n")[:20] for i, t in left.items() if 20 <= i < 40] == [story]
+    assert [left.get(i) for i in range(40, 52)] == [t.split("\n")[0] for t in texts[40:]]
+
+
 def test_deleting_documents_undoes_adding_them(spark, docs):
     counts = lambda index: {(bytes(r.key), r.documents) for r in index.counts.collect()}
     some, others = docs.where("doc_id < 6"), docs.where("doc_id >= 6")
