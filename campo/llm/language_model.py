@@ -1,9 +1,10 @@
 """Log-probabilities of whole texts from a small recurrent language model.
 
 The vocabulary is every word of the training texts, counted by Spark. A word's probability is
-that of its class, which a gated recurrent network predicts from all words before it, times its
-share of the class by count. The most frequent words are classes of their own; the others are
-classed by how they end, so that even unseen words have a class and a probability.
+that of its class times that of the word within its class; a gated recurrent network predicts
+both from all words before it. The most frequent words are classes of their own; the others are
+classed by how they end, so that even unseen words have a class and a probability. Rare and
+unseen words of a class share one place in it, and part its probability by count.
 
 Tasks train copies of the network on their own texts, by backpropagation through short windows,
 and the copies are averaged after each round. All training texts are used once.
@@ -26,6 +27,7 @@ from campo.session import scratch_path
 
 END = b""  # no word is empty
 OWN_CLASSES, ENDINGS = 64, 64
+LEARNED = 8192  # words with weights of their own, the most frequent ones
 HIDDEN = 24
 LANES = 256  # texts read side by side
 STEPS = 16  # words per window of backpropagation
@@ -66,34 +68,60 @@ def frequent_words(words: DataFrame, most: int = KNOWN_WORDS) -> list[tuple[byte
 
 
 class Vocabulary:
-    """Classes of all words, and counts of the frequent ones."""
+    """Places of all words in the network, and counts of the frequent ones.
+
+    The places of a class follow each other from ``first`` on. The first place of a class by
+    ending is for its rare and unseen words.
+    """
 
     def __init__(self, frequent: list[tuple[bytes, int]]):
-        self.place = {w: i for i, (w, _) in enumerate(frequent)}
-        self.kind = np.array([self._class(w, i) for i, (w, _) in enumerate(frequent)] + [0], np.int32)
+        self.rank = {w: i for i, (w, _) in enumerate(frequent)}
+        kind = np.array([self._class(w, i) for i, (w, _) in enumerate(frequent)], np.int64)
+        own = kind[OWN_CLASSES:LEARNED]
+        sizes = 1 + np.bincount(own, minlength=OWN_CLASSES + ENDINGS)
+        self.first, self.places = np.cumsum(sizes) - sizes, int(sizes.sum())
+        place = self.first[kind]
+        order = np.argsort(own, kind="stable")
+        before = np.cumsum(sizes - 1) - (sizes - 1)
+        place[OWN_CLASSES + order] += 1 + np.arange(len(own)) - before[own[order]]
+        self.place = np.r_[place, 0].astype(np.int32)
         self.count = np.array([n for _, n in frequent] + [0], np.float64)
 
-    def _class(self, word: bytes, place: int) -> int:
-        return place if place < OWN_CLASSES else OWN_CLASSES + zlib.crc32(word[-2:]) % ENDINGS
+    def _class(self, word: bytes, rank: int) -> int:
+        return rank if rank < OWN_CLASSES else OWN_CLASSES + zlib.crc32(word[-2:]) % ENDINGS
+
+    def place_of(self, word: bytes) -> int:
+        rank = self.rank.get(word)
+        return self.first[self._class(word, OWN_CLASSES)] if rank is None else self.place[rank]
 
-    def class_of(self, word: bytes) -> int:
-        return self._class(word, self.place.get(word, OWN_CLASSES))
+    def shared(self) -> np.ndarray:
+        """Whether each place is one for the rare and unseen words of a class."""
+        return np.isin(np.arange(self.places), self.first[OWN_CLASSES:])
 
     def read(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Class and count of each word, and the words whose count is not held here."""
-        place = np.array([self.place.get(w, -1) for w in words], np.int64)
-        kind = self.kind[place]
-        rare = np.flatnonzero(place < 0)
+        """Place and count of each word, and the words whose count is not held here."""
+        rank = np.array([self.rank.get(w, -1) for w in words], np.int64)
+        place = self.place[rank]
+        rare = np.flatnonzero(rank < 0)
         others = [words[i] for i in rare]
-        kind[rare] = [self._class(w, OWN_CLASSES) for w in others]
-        return kind, self.count[place], others
+        place[rare] = [self.first[self._class(w, OWN_CLASSES)] for w in others]
+        return place, self.count[rank], others
 
 
-def new_weights(chances: np.ndarray) -> Weights:
-    """A network that predicts the classes' overall chances, whatever came before."""
-    rng, c, h = np.random.default_rng(0), len(chances), HIDDEN
+def new_weights(chances: np.ndarray, first: np.ndarray | None = None) -> Weights:
+    """A network that predicts the places' overall chances, whatever came before.
+
+    Each place is a class of its own unless ``first`` has the first place of each class.
+    """
+    rng, h = np.random.default_rng(0), HIDDEN
     small = lambda *shape: (rng.standard_normal(shape) * 0.1).astype(np.float32)
-    return {"x": small(c, 3 * h), "u": small(h, 2 * h), "v": small(h, h), "o": small(h, c) * 0, "b": np.log(chances).astype(np.float32)}
+    classes = chances if first is None else np.add.reduceat(chances, first)
+    c = len(classes)
+    w = {"x": small(c, 3 * h), "u": small(h, 2 * h), "v": small(h, h), "o": small(h, c) * 0, "b": np.log(classes).astype(np.float32)}
+    if first is not None:
+        kind = np.repeat(np.arange(c), np.diff(np.r_[first, len(chances)]))
+        w |= {"x": w["x"][kind] + small(len(chances), 3 * h), "s": np.zeros((len(chances), h), np.float32), "t": np.log(chances / classes[kind]).astype(np.float32)}
+    return w
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -125,15 +153,52 @@ def chances(w: Weights, states: np.ndarray, after: np.ndarray) -> tuple[np.ndarr
     return logits, own - np.log(logits.sum(1))
 
 
-def gradient(w: Weights, states: np.ndarray, held: list, before: np.ndarray, after: np.ndarray, real: np.ndarray) -> Weights:
+def classes_of(first: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return np.searchsorted(first, places, "right") - 1
+
+
+def within_class(w: Weights, first: np.ndarray, states: np.ndarray, after: np.ndarray, weight: np.ndarray | None = None) -> tuple[np.ndarray, Weights, np.ndarray]:
+    """Log-chance of each place in ``after`` within its class.
+
+    With a ``weight`` per row also the gradients of the weighted loss, for the network's
+    weights and for the states.
+    """
+    kind, out = classes_of(first, after), np.zeros(len(after), np.float64)
+    g = {} if weight is None else {k: np.zeros_like(w[k]) for k in "st"}
+    back, ends = np.zeros_like(states) if g else states[:0], np.r_[first[1:], len(w["t"])]
+    order = np.argsort(kind, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(kind[order])) + 1):
+        if not len(rows) or ends[c := kind[rows[0]]] - first[c] == 1:
+            continue
+        own, h = slice(first[c], ends[c]), states[rows]
+        logits = h @ w["s"][own].T
+        logits += w["t"][own]
+        logits -= logits.max(1, keepdims=True)
+        at = np.arange(len(rows)), after[rows] - first[c]
+        chosen = logits[at]
+        np.exp(logits, out=logits)
+        sums = logits.sum(1)
+        out[rows] = chosen - np.log(sums)
+        if g:
+            logits *= (weight[rows] / sums)[:, None]
+            logits[at] -= weight[rows]
+            g["s"][own], g["t"][own], back[rows] = logits.T @ h, logits.sum(0), logits @ w["s"][own]
+    return out, g, back
+
+
+def gradient(w: Weights, states: np.ndarray, held: list, before: np.ndarray, after: np.ndarray, real: np.ndarray, first: np.ndarray | None = None) -> Weights:
     """Of the mean loss over the steps that are ``real``, by backpropagation through the window."""
-    n, flat = HIDDEN, states.reshape(-1, HIDDEN)
-    error, _ = chances(w, flat, after.ravel())
-    weight = (real.ravel() / max(1, real.sum())).astype(error.dtype)
+    n, flat, kind = HIDDEN, states.reshape(-1, HIDDEN), after.ravel()
+    weight = (real.ravel() / max(1, real.sum())).astype(states.dtype)
+    inner, back_inner = {}, 0
+    if first is not None:
+        _, inner, back_inner = within_class(w, first, flat, kind, weight)
+        kind = classes_of(first, kind)
+    error, _ = chances(w, flat, kind)
     error *= (weight / error.sum(1))[:, None]
-    error[np.arange(len(flat)), after.ravel()] -= weight
-    g = {"x": np.zeros_like(w["x"]), "u": np.zeros_like(w["u"]), "v": np.zeros_like(w["v"]), "o": flat.T @ error, "b": error.sum(0)}
-    from_out = (error @ w["o"].T).reshape(states.shape)
+    error[np.arange(len(flat)), kind] -= weight
+    g = {"x": np.zeros_like(w["x"]), "u": np.zeros_like(w["u"]), "v": np.zeros_like(w["v"]), "o": flat.T @ error, "b": error.sum(0)} | inner
+    from_out = (error @ w["o"].T + back_inner).reshape(states.shape)
     back, into = np.zeros_like(states[0]), np.empty((*before.shape, 3 * n), np.float32)
     for t in range(len(before) - 1, -1, -1):
         h, z, r, new = held[t]
@@ -172,25 +237,34 @@ def windows(texts: list[np.ndarray], most: int = STEPS) -> Iterator[tuple[list[i
             yield lanes, start, before, after, real
 
 
-def train(w: Weights, texts: list[np.ndarray], memory: Weights) -> None:
-    """One pass over class sequences, changing ``w``; the state is carried across windows."""
+def train(w: Weights, texts: list[np.ndarray], memory: Weights, first: np.ndarray | None = None) -> None:
+    """One pass over sequences of places, changing ``w``; the state is carried across windows.
+
+    Weights of words that a window does not have stay as they are.
+    """
     h = None
     for lanes, start, before, after, real in windows(texts):
         h = np.zeros((len(lanes), HIDDEN), np.float32) if start == 0 else h[: len(lanes)]
         states, held = forward(w, h, before)
-        for name, g in gradient(w, states, held, before, after, real).items():
-            memory[name] = 0.98 * memory.get(name, g * g) + 0.02 * g * g
-            w[name] -= RATE * g / (np.sqrt(memory[name]) + 1e-6)
+        for name, g in gradient(w, states, held, before, after, real, first).items():
+            old = memory.setdefault(name, np.zeros_like(g))
+            at = np.flatnonzero(g.any(1)) if name in "xs" else slice(None)
+            square = g[at] ** 2
+            old[at] = np.where(old[at] > 0, 0.98 * old[at] + 0.02 * square, square)
+            w[name][at] -= RATE * g[at] / (np.sqrt(old[at]) + 1e-6)
         h = states[-1]
 
 
-def score(w: Weights, texts: list[np.ndarray]) -> np.ndarray:
-    """Natural log-probability of each class sequence."""
+def score(w: Weights, texts: list[np.ndarray], first: np.ndarray | None = None) -> np.ndarray:
+    """Natural log-probability of each sequence of places."""
     sums, h = np.zeros(len(texts)), None
     for lanes, start, before, after, real in windows(texts, READ_STEPS):
         h = np.zeros((len(lanes), HIDDEN), np.float32) if start == 0 else h[: len(lanes)]
         states, _ = forward(w, h, before)
-        _, own = chances(w, states[real], after[real])
+        flat, kind, inner = states[real], after[real], 0
+        if first is not None:
+            inner, kind = within_class(w, first, flat, kind)[0], classes_of(first, kind)
+        own = chances(w, flat, kind)[1] + inner
         sums[lanes] += np.bincount(np.nonzero(real)[1], own, len(lanes))
         h = states[-1]
     return sums
@@ -217,9 +291,9 @@ def fit(texts: DataFrame, vocabulary, weights: Weights) -> Weights:
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, memory, n = {k: v.copy() for k, v in sent.value.items()}, {}, 0
             for b in batches:
-                kinds = [vocabulary.value.read(tokens(t))[0] for t in texts_of(b)]
-                n += sum(map(len, kinds))
-                train(own, kinds, memory)
+                places = [vocabulary.value.read(tokens(t))[0] for t in texts_of(b)]
+                n += sum(map(len, places))
+                train(own, places, memory, vocabulary.value.first)
             if n:
                 yield pa.RecordBatch.from_arrays([pa.array([_pack(own, n).tobytes()]), pa.array([float(n)])], ["sum", "n"])
 
@@ -249,35 +323,39 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     words = spark.read.parquet(f"{path}/words")
     all_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = frequent_words(words)
-    vocabulary = spark.sparkContext.broadcast(Vocabulary(frequent))
+    known = Vocabulary(frequent)
+    vocabulary, shared = spark.sparkContext.broadcast(known), known.shared()
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            kind = [vocabulary.value.class_of(w) for w in b.column("word").to_pylist()]
-            mass = np.bincount(kind, b.column("n").to_numpy() + 0.5, OWN_CLASSES + ENDINGS)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(mass))), pa.array(mass)], ["kind", "mass"])
-
-    mass = np.full(OWN_CLASSES + ENDINGS, 0.5)  # a class also holds its unseen words
-    for r in words.mapInArrow(weigh, "kind long, mass double").groupBy("kind").agg(F.sum("mass").alias("mass")).collect():
-        mass[r.kind] += r.mass
-    weights = spark.sparkContext.broadcast(fit(training, vocabulary, new_weights(mass / mass.sum())))
+            place = [vocabulary.value.place_of(w) for w in b.column("word").to_pylist()]
+            mass = np.bincount(place, b.column("n").to_numpy() + 0.5)
+            at = np.flatnonzero(mass)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(mass[at])], ["place", "mass"])
+
+    mass = np.full(known.places, 0.5)  # a shared place also holds unseen words
+    for r in words.mapInArrow(weigh, "place long, mass double").groupBy("place").agg(F.sum("mass").alias("mass")).collect():
+        mass[r.place] += r.mass
+    weights = spark.sparkContext.broadcast(fit(training, vocabulary, new_weights(mass / mass.sum(), known.first)))
     least = np.log10(all_tokens + 0.5 * (distinct + 1))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for b in batches:
             read = [vocabulary.value.read(tokens(t)) for t in texts_of(b)]
-            kinds = [k for k, _, _ in read]
-            classes = score(weights.value, kinds) / np.log(10)
+            places = [p for p, _, _ in read]
+            learned = score(weights.value, places, vocabulary.value.first) / np.log(10)
             share = [float(np.log10(c[c > 0] + 0.5).sum()) for _, c, _ in read]
+            # Only words in a shared place part its chance by count.
+            parted = [float(np.log10(c[shared[p] & (c > 0)] + 0.5).sum() - np.log10(mass[p[shared[p]]]).sum()) for p, c, _ in read]
             columns = [
                 pa.array(np.arange(row, row + len(b))),
                 b.column("doc_id"),
                 b.column("held_out"),
-                pa.array([len(k) for k in kinds], pa.int64()),
+                pa.array([len(p) for p in places], pa.int64()),
                 pa.array([int((c > 0).sum()) for _, c, _ in read], pa.int64()),
-                pa.array([s - len(k) * least for s, k in zip(share, kinds, strict=True)], pa.float64()),
-                pa.array([s + c - float(np.log10(mass[k]).sum()) for s, c, k in zip(share, classes, kinds, strict=True)], pa.float64()),
+                pa.array([s - len(p) * least for s, p in zip(share, places, strict=True)], pa.float64()),
+                pa.array(learned + parted, pa.float64()),
                 pa.array([o for _, _, o in read], pa.list_(pa.binary())),
             ]
             row += len(b)

@@ -246,6 +246,38 @@ def test_language_model_gradient_and_gain(docs, empty):
         assert abs(slope - g[at]) < 1e-3 * max(1, abs(slope))
 
 
+def test_language_model_learns_words_of_one_class():
+    # Made up for the test: words that all end alike, each pair always in the same order.
+    words = [f"w{i}ing".encode() for i in range(lm.OWN_CLASSES + 8)]
+    known = lm.Vocabulary([(w, 100) for w in words])
+    assert len({known.place_of(w) for w in words}) == len(words) and known.place_of(b"unseening") == known.first[lm.classes_of(known.first, known.place_of(words[-1]))]
+    rng = np.random.default_rng(4)
+    ordered = lambda: known.read([w for i in rng.integers(0, 4, 20) for w in words[lm.OWN_CLASSES + 2 * i :][:2]])[0]
+    w, memory = lm.new_weights(np.full(known.places, 1 / known.places), known.first), {}
+    texts = [ordered() for _ in range(200)]
+    before = lm.score(w, texts[:20], known.first).sum()
+    for _ in range(60):
+        lm.train(w, texts, memory, known.first)
+    held_out = [ordered() for _ in range(20)]
+    swapped = [t.reshape(-1, 2)[:, ::-1].ravel() for t in held_out]
+    found = lm.score(w, held_out, known.first).sum()
+    assert found > before / 2 and found > lm.score(w, swapped, known.first).sum() + 100
+
+    w = {k: v.astype(np.float64) for k, v in w.items()}
+    _, _, before, after, real = next(lm.windows(texts[:3]))
+    start = np.zeros((3, lm.HIDDEN))
+    flat = lambda: lm.forward(w, start, before)[0][real].astype(np.float64)
+    loss = lambda: -(lm.chances(w, flat(), lm.classes_of(known.first, after[real]))[1] + lm.within_class(w, known.first, flat(), after[real])[0]).mean()
+    for name, g in lm.gradient(w, *lm.forward(w, start, before), before, after, real, known.first).items():
+        at = np.unravel_index(np.abs(g).argmax(), g.shape)
+        w[name][at] += 1e-2
+        up = loss()
+        w[name][at] -= 2e-2
+        slope = (up - loss()) / 2e-2
+        w[name][at] += 1e-2
+        assert abs(slope - g[at]) < 1e-3 * max(1, abs(slope))
+
+
 def test_language_model_base_scores(docs, empty):
     from pyspark.sql import functions as F
 
