@@ -248,8 +248,9 @@ def train(w: Weights, texts: list[np.ndarray], memory: Weights, first: np.ndarra
         states, held = forward(w, h, before)
         for name, g in gradient(w, states, held, before, after, real, first).items():
             old = memory.setdefault(name, np.zeros_like(g))
-            at = np.flatnonzero(g.any(1)) if name in "xs" else slice(None)
-            square = g[at] ** 2
+            at = np.flatnonzero(g.any(1)) if name == "x" else slice(None)
+            # One step size for all words within classes: own ones would wear down rare words.
+            square = g[at] ** 2 if name not in "st" else np.full_like(g, np.abs(g).max() ** 2)
             old[at] = np.where(old[at] > 0, 0.98 * old[at] + 0.02 * square, square)
             w[name][at] -= RATE * g[at] / (np.sqrt(old[at]) + 1e-6)
         h = states[-1]
@@ -271,7 +272,7 @@ def score(w: Weights, texts: list[np.ndarray], first: np.ndarray | None = None)
 
 
 def _pack(w: Weights, times: float = 1.0) -> np.ndarray:
-    return np.concatenate([w[k].ravel() for k in sorted(w)]).astype(np.float64) * times
+    return np.concatenate([w[k].ravel() for k in sorted(w)]) * np.float32(times)
 
 
 def _unpack(flat: np.ndarray, like: Weights) -> Weights:
@@ -298,14 +299,20 @@ def fit(texts: DataFrame, vocabulary, weights: Weights) -> Weights:
                 yield pa.RecordBatch.from_arrays([pa.array([_pack(own, n).tobytes()]), pa.array([float(n)])], ["sum", "n"])
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = [(np.frombuffer(s, np.float64), n) for b in batches for s, n in zip(b.column("sum").to_pylist(), b.column("n").to_pylist(), strict=True)]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array([np.sum([s for s, _ in rows], axis=0).tobytes()]), pa.array([sum(n for _, n in rows)])], ["sum", "n"])
+            sums, n = 0, 0.0
+            for b in batches:
+                for own, words in zip(b.column("sum"), b.column("n"), strict=True):
+                    sums, n = sums + np.frombuffer(own.as_buffer(), np.float32).astype(np.float64), n + words.as_py()
+            if n:
+                yield pa.RecordBatch.from_arrays([pa.array([sums.astype(np.float32).tobytes()]), pa.array([n])], ["sum", "n"])
 
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).select("text")
-        rows = part.mapInArrow(learn, "sum binary, n double").repartition(8).mapInArrow(add, "sum binary, n double").collect()
-        if rows:
-            weights = _unpack(np.sum([np.frombuffer(r["sum"], np.float64) for r in rows], axis=0) / sum(r["n"] for r in rows), weights)
+        sums = part.mapInArrow(learn, "sum binary, n double")
+        for tasks in (8, 1):  # the driver gets a single network
+            sums = sums.repartition(tasks).mapInArrow(add, "sum binary, n double")
+        for row in sums.collect():
+            weights = _unpack(np.frombuffer(row["sum"], np.float32) / row["n"], weights)
+        sent.destroy()
     return weights
 
 
@@ -322,9 +329,9 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     count_words(training).write.parquet(f"{path}/words")
     words = spark.read.parquet(f"{path}/words")
     all_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = frequent_words(words)
-    known = Vocabulary(frequent)
-    vocabulary, shared = spark.sparkContext.broadcast(known), known.shared()
+    known = Vocabulary(frequent_words(words))
+    vocabulary, shared, first, places = spark.sparkContext.broadcast(known), known.shared(), known.first, known.places
+    del known  # the driver needs no words any more
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -333,10 +340,10 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             at = np.flatnonzero(mass)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(mass[at])], ["place", "mass"])
 
-    mass = np.full(known.places, 0.5)  # a shared place also holds unseen words
+    mass = np.full(places, 0.5)  # a shared place also holds unseen words
     for r in words.mapInArrow(weigh, "place long, mass double").groupBy("place").agg(F.sum("mass").alias("mass")).collect():
         mass[r.place] += r.mass
-    weights = spark.sparkContext.broadcast(fit(training, vocabulary, new_weights(mass / mass.sum(), known.first)))
+    weights = spark.sparkContext.broadcast(fit(training, vocabulary, new_weights(mass / mass.sum(), first)))
     least = np.log10(all_tokens + 0.5 * (distinct + 1))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
