@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campo.llm import language_model, line_dedup, mixing, packing, quality_classifier, quality_rules, repeated_spans, simhash, token_files, tokens, vector_search
+from campo.llm import decontamination, language_model, line_dedup, mixing, packing, quality_classifier, quality_rules, repeated_spans, simhash, spelling, token_files, tokens, vector_codes, vector_search
 from campo.llm.text import id_bucket, n_bytes, pieces_of
 from campo.session import scratch_path
 from campo.sources.tables import read_table
@@ -91,3 +91,24 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of every document, learned from all but a fifth that is held out."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return language_model.score_documents(docs, id_bucket(F.col("doc_id"), 5) == 1)
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that lie in passages of the benchmark, and the items they are from."""
+    docs, benchmark = (read_table(spark, root, name) for name in ("documents", "benchmark"))
+    found = decontamination.find_benchmark_passages(docs, benchmark)
+    items = F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items, (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable vector as a code of 16 bytes, with what the code loses."""
+    codes = vector_codes.compress(vector_codes.whole_parts(read_table(spark, root, "embeddings")))
+    books = F.sha2(F.lit(vector_codes.as_text(codes.codebooks)), 256)
+    whole = vector_codes.with_total(codes.vectors, "error", "label", "label_error")
+    return whole.select("vec_id", "code", "error", "label_error", books.alias("codebooks_sha256"))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Every word used three times or more, with the more frequent word it may be a slip of."""
+    return spelling.group_variants(spelling.count_words(read_table(spark, root, "documents")))
