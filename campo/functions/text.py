@@ -51,9 +51,17 @@ _INTEGER_RE = r"^[+-]?[0-9]+$"
 
 
 def json_array(c: Column) -> Column:
-    """True where a text is a JSON array from end to end, give or take JSON white space."""
+    """True where a text is one JSON array from end to end, give or take JSON white space.
+
+    Spark's parser stops after the first value and ignores what follows. A text whose only
+    closing bracket is its last character leaves no room for more; any other must also be the
+    only element of an array and the only field of an object.
+    """
     bare = F.btrim(c, F.lit(" \t\r\n"))
-    return bare.startswith("[") & bare.endswith("]")
+    strict = {"allowSingleQuotes": "false"}
+    element = F.size(F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", strict)) == 1
+    field = F.from_json(F.concat(F.lit('{"a":'), c, F.lit("}")), "a string", strict)["a"].isNotNull()
+    return bare.startswith("[") & F.when(F.instr(bare, "]") == F.length(bare), True).otherwise(F.coalesce(bare.endswith("]") & element & field, F.lit(False)))
 
 
 def _col(c: Column | str) -> Column:

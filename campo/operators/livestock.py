@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campo.functions.text import SYMBOLS, is_integer_text, json_array, symbols_to_zero
-from campo.session import translate
+from campo.session import computed_once, translate
 
 BODY_SCHEMA = (
     "array<struct<id:string,variavel:string,unidade:string,resultados:array<struct<"
@@ -83,17 +83,30 @@ def _value_ok(v: Column) -> Column:
     return v.isin(list(SYMBOLS)) | F.coalesce(is_integer_text(v, 64), F.lit(False))
 
 
+def _by_survey(value) -> Column:
+    """``value(survey)`` of each row's own survey."""
+    return F.coalesce(*[F.when(F.col("survey") == s.name, F.lit(value(s))) for s in SURVEYS.values()])
+
+
 def assess(replies: DataFrame, survey: Survey, units: Column | None = None) -> DataFrame:
-    """Replies of ``survey`` with the parsed results of the first variable and an error class.
+    """Replies of ``survey`` with the parsed results of the first variable and an error class."""
+    if survey.needs_unit and units is None:
+        raise ValueError(f"survey {survey.name} needs the unit lookup")
+    return assess_all(replies.where(F.col("survey") == F.lit(survey.name)), units)
+
+
+def assess_all(replies: DataFrame, units: Column | None = None) -> DataFrame:
+    """Replies with the parsed results of the first variable and an error class, each by the
+    rules of its survey.
 
     Adds ``results`` (array of struct<label, value_text>) and ``error`` (NULL when the reply
-    loads). ``units`` is the product -> unit lookup map, required for surveys with units.
+    loads). ``units`` is the product -> unit lookup map; without it, no product is unknown.
+    Replies of an unknown survey are left out.
     """
-    r = replies.where(F.col("survey") == F.lit(survey.name))
-    doc = F.when(json_array(F.col("body")), F.from_json("body", BODY_SCHEMA))
-    r = r.withColumn("_doc", doc)
+    r = replies.where(F.col("survey").isin(list(SURVEYS)))
+    r = computed_once(r, _doc=F.when(json_array(F.col("body")), F.from_json("body", BODY_SCHEMA)))
     res = F.get(F.col("_doc"), 0)["resultados"]
-    k = survey.series_index
+    k = _by_survey(lambda s: s.series_index)
     results = F.transform(
         res,
         lambda x: F.struct(
@@ -102,7 +115,7 @@ def assess(replies: DataFrame, survey: Survey, units: Column | None = None) -> D
             (F.coalesce(F.size(x["series"]), F.lit(-1)) > k).alias("has_series"),
         ),
     )
-    r = r.withColumn("results", results)
+    r = computed_once(r, results=results)
     missing_series = F.exists("results", lambda x: ~x["has_series"])
     bad_value = F.exists("results", lambda x: ~F.coalesce(_value_ok(x["value_text"]), F.lit(False)))
     err = (
@@ -114,14 +127,18 @@ def assess(replies: DataFrame, survey: Survey, units: Column | None = None) -> D
         .when(missing_series, F.lit("missing_series"))
         .when(bad_value, F.lit("bad_value"))
     )
-    if survey.needs_unit:
-        if units is None:
-            raise ValueError(f"survey {survey.name} needs the unit lookup")
+    if units is not None:
         unknown = F.exists("results", lambda x: ~F.coalesce(F.map_contains_key(units, x["label"]), F.lit(False)))
-        err = err.when(unknown, F.lit("unknown_product"))
+        err = err.when(_by_survey(lambda s: s.needs_unit) & unknown, F.lit("unknown_product"))
     return r.withColumn("error", err).drop("_doc")
 
 
+def judged(replies: DataFrame, units: Column) -> DataFrame:
+    """Replies with ``error``, NULL for one that loads, and the number of rows it holds."""
+    n_rows = F.when(F.col("error").isNull(), F.size("results").cast("bigint"))
+    return assess_all(replies, units).withColumn("n_rows", n_rows).drop("results")
+
+
 def successful(assessed: DataFrame) -> DataFrame:
     return assessed.where(F.col("error").isNull())
 
@@ -197,11 +214,7 @@ def grid(codes: DataFrame, surveys: list[str], years: list[int]) -> DataFrame:
 
 def cell_status(replies: DataFrame, units: Column) -> DataFrame:
     """Per (survey, year, code) with replies: whether any reply succeeded."""
-    parts = [assess(replies, s, units if s.needs_unit else None) for s in SURVEYS.values()]
-    allr = parts[0]
-    for p in parts[1:]:
-        allr = allr.unionByName(p)
-    return allr.groupBy("survey", F.col("year").cast("int").alias("year"), F.col("code").cast("bigint").alias("code")).agg(
+    return assess_all(replies, units).groupBy("survey", F.col("year").cast("int").alias("year"), F.col("code").cast("bigint").alias("code")).agg(
         F.max(F.col("error").isNull()).alias("done")
     )
 
@@ -231,11 +244,7 @@ def request_urls(cells: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFram
 
 def request_errors(replies: DataFrame, units: Column) -> DataFrame:
     """Every landed reply that cannot be loaded, with the first error class that applies."""
-    parts = [assess(replies, s, units if s.needs_unit else None) for s in SURVEYS.values()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("error").isNotNull()).select(
+    return assess_all(replies, units).where(F.col("error").isNotNull()).select(
         "request_id", "survey", F.col("year").cast("int"), F.col("code").cast("bigint"), "attempt", "error"
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campo.functions.text import integer_text, json_array, long_text, symbol_flag, symbols_to_zero
-from campo.session import translate
+from campo.session import computed_once, translate
 
 # Coded fields of a record and the names they get in the raw tables: territory level,
 # unit, then the dimensions in reply order (territory, period, variable, classifications).
@@ -55,8 +55,7 @@ def parsed_body(body: Column | str = "body") -> Column:
 
 def with_records(replies: DataFrame) -> DataFrame:
     """Replies with ``records`` (parsed body) and ``usable`` (status 200 and a JSON array)."""
-    records = parsed_body("body")
-    return replies.withColumn("records", records).withColumn(
+    return computed_once(replies, records=parsed_body("body")).withColumn(
         "usable", F.coalesce((F.col("status") == 200) & F.col("records").isNotNull(), F.lit(False))
     )
 
@@ -66,6 +65,18 @@ def usable(replies: DataFrame) -> DataFrame:
     return with_records(replies).where("usable")
 
 
+def judged(replies: DataFrame) -> DataFrame:
+    """Replies with ``error``, NULL for a usable one, and the number of its records."""
+    reason = (
+        F.when(F.col("usable"), F.lit(None))
+        .when(F.col("status").isNull() | F.col("body").isNull(), F.lit("no_reply"))
+        .when(F.col("status") != 200, F.lit("http_error"))
+        .otherwise(F.lit("not_json"))
+    )
+    n_records = F.when(F.col("usable"), F.size("records").cast("bigint"))
+    return with_records(replies).withColumns({"error": reason, "n_records": n_records}).drop("records", "usable")
+
+
 def records(replies: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per record of every usable reply, coded fields renamed; values stay text.
 

@@ -12,54 +12,48 @@ from campo.sources.survey_csv import SOURCES
 FILL_CHUNK_LINES = 100_000
 
 
-def forward_fill(rows: DataFrame, chunk_lines: int = FILL_CHUNK_LINES) -> DataFrame:
-    """Carry the last non-NULL value down each column within a file, in line order.
+def fill_down(rows: DataFrame, columns: list[str], chunk_lines: int = FILL_CHUNK_LINES) -> DataFrame:
+    """Carry the last non-NULL value down each of ``columns`` within a ``file_id``, by ``line_no``.
 
-    Rows are (source, file_id, line_no, fields map). A file may be very large, so it is never
-    sorted as one group: lines are cut into chunks of ``chunk_lines`` consecutive line
-    numbers, each chunk is filled with a window, and the value carried into a chunk comes from
-    a small table with one row per chunk (its last non-NULL value per column), itself filled
-    across chunks. Values never cross files. The input is read once per source and pass, so
-    it is first materialised with a reliable checkpoint under the session's checkpoint folder.
+    A file may be very large, so it is never sorted as one group: lines are cut into chunks of
+    ``chunk_lines`` consecutive line numbers, each chunk is filled with a window, and the value
+    carried into a chunk comes from a small table with one row per chunk (its last non-NULL value
+    per column), itself filled across chunks. Values never cross files. ``rows`` is read twice.
     """
-    ensure_checkpoint_dir(rows.sparkSession)
-    rows = rows.checkpoint()
-    # One pass for all sources over the union of their columns; each row's map is rebuilt
-    # from its own source's columns at the end.
-    cols = sorted({c for src in SOURCES.values() for c in src.columns})
-    idx = {c: i for i, c in enumerate(cols)}
-    s = rows.select(
-        "source",
-        "file_id",
-        "line_no",
-        (F.col("line_no") / F.lit(chunk_lines)).cast("bigint").alias("_chunk"),
-        *[F.col("fields")[c].alias(f"_v{i}") for i, c in enumerate(cols)],
-    )
+    chunks = rows.withColumn("_chunk", (F.col("line_no") / F.lit(chunk_lines)).cast("bigint"))
     inside = Window.partitionBy("file_id", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    filled = s.select(
-        "source",
-        "file_id",
-        "line_no",
-        "_chunk",
-        *[F.last(f"_v{i}", ignorenulls=True).over(inside).alias(f"_f{i}") for i in range(len(cols))],
+    filled = chunks.select(
+        *[c for c in chunks.columns if c not in columns],
+        *[F.last(c, ignorenulls=True).over(inside).alias(c) for c in columns],
     )
-    last_in_chunk = s.groupBy("file_id", "_chunk").agg(
-        *[F.max_by(f"_v{i}", F.when(F.col(f"_v{i}").isNotNull(), F.col("line_no"))).alias(f"_l{i}") for i in range(len(cols))]
+    last_in_chunk = chunks.groupBy("file_id", "_chunk").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("line_no"))).alias(c) for c in columns]
     )
     before = Window.partitionBy("file_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_in_chunk.select(
-        "file_id",
-        "_chunk",
-        *[F.last(f"_l{i}", ignorenulls=True).over(before).alias(f"_c{i}") for i in range(len(cols))],
-    )
+    carry = last_in_chunk.select("file_id", "_chunk", *[F.last(c, ignorenulls=True).over(before).alias(f"_carried{i}") for i, c in enumerate(columns)])
     joined = filled.join(bounded_broadcast(carry), ["file_id", "_chunk"], "left")
-    value = {c: F.coalesce(F.col(f"_f{idx[c]}"), F.col(f"_c{idx[c]}")) for c in cols}
+    values = {c: F.coalesce(c, f"_carried{i}") for i, c in enumerate(columns)}
+    return joined.select(*[values.get(c, F.col(c)).alias(c) for c in rows.columns])
+
+
+def forward_fill(rows: DataFrame, chunk_lines: int = FILL_CHUNK_LINES) -> DataFrame:
+    """Fill each column of loaded survey files (source, file_id, line_no, fields map) down.
+
+    The input is read more than once, so it is first materialised with a reliable checkpoint
+    under the session's checkpoint folder.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()
+    # One pass for all sources over the union of their columns; each row's map is rebuilt
+    # from its own source's columns at the end.
+    value = {c: f"_v{i}" for i, c in enumerate(sorted({c for src in SOURCES.values() for c in src.columns}))}
+    wide = rows.select("source", "file_id", "line_no", *[F.col("fields")[c].alias(v) for c, v in value.items()])
     fields = None
     for src in SOURCES.values():
-        m = F.map_from_arrays(F.array(*[F.lit(c) for c in src.columns]), F.array(*[value[c] for c in src.columns]))
+        m = F.map_from_arrays(F.array(*[F.lit(c) for c in src.columns]), F.array(*[F.col(value[c]) for c in src.columns]))
         cond = F.col("source") == F.lit(src.name)
         fields = F.when(cond, m) if fields is None else fields.when(cond, m)
-    return joined.select("source", "file_id", "line_no", fields.alias("fields"))
+    return fill_down(wide, list(value.values()), chunk_lines).select("source", "file_id", "line_no", fields.alias("fields"))
 
 
 def last_passing_files(gate: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from campo.operators import dimensions as dim_ops
 from campo.operators import livestock as lv
 from campo.operators import star
 from campo.operators import stats as st
-from campo.session import ensure_checkpoint_dir, scratch_path, small_values
+from campo.session import scratch_path, small_values
 
 RAW_NAMESPACE = "rawdata"
 FACT_NAMESPACE = "distribution"
@@ -64,14 +64,6 @@ def refresh_dimensions(raw: DataFrame, members: DataFrame, path: str) -> DataFra
 # ---------------------------------------------------------------- livestock tables
 
 
-def _has_checkpoint_dir(spark: SparkSession) -> bool:
-    try:
-        ensure_checkpoint_dir(spark)
-        return True
-    except RuntimeError:
-        return False
-
-
 def livestock_schema(survey: lv.Survey) -> str:
     if survey.name == "herd":
         return "code string, year string, type_of_herd string, value bigint"
@@ -91,9 +83,12 @@ def load_livestock(
 
     ``years`` and ``codes`` (a DataFrame with ``cd_mun``) restrict the cells. Cells already
     in the table (exact (code, year) pairs) are skipped; of the rest, the latest successful
-    reply per cell is appended. Replies that cannot load are appended to
+    reply per cell is appended. Replies that cannot load are recorded once in
     ``<table>_errors`` with their error class, and their cells stay pending. Returns the
-    progress per year: cells requested, loaded now, failed, already loaded before.
+    progress per year: cells requested, loaded now, failed.
+
+    Replies are judged once and kept in the session's checkpoint folder, so that nothing is
+    computed again from the table that this job appends to.
     """
     spec = lv.SURVEYS[survey]
     spark = replies.sparkSession
@@ -106,30 +101,23 @@ def load_livestock(
         r = r.where(F.col("year").isin(years))
     if codes is not None:
         r = r.join(codes.select(F.col("cd_mun").cast("bigint").alias("code")).distinct(), "code", "left_semi")
-    loaded = spark.read.parquet(path).select(
-        F.col("code").cast("bigint").alias("code"), F.col("year").cast("int").alias("year")
-    ).distinct()
+    loaded = spark.read.parquet(path).select(F.col("code").cast("bigint").alias("code"), F.col("year").cast("int").alias("year")).distinct()
     r = r.join(loaded, ["code", "year"], "left_anti")
-    assessed = lv.assess(r, spec, units if spec.needs_unit else None).cache()
-    ok = lv.latest_per_cell(lv.successful(assessed))
-    rows = lv.flatten(ok, spec, vocabulary, units).drop("_pos")
-    # Everything is fixed before the first append: the anti join above reads the table this
-    # job appends to.
-    rows = rows.checkpoint() if _has_checkpoint_dir(spark) else rows.cache()
+    columns = ["request_id", "survey", "year", "code", "attempt", "fetched_at", "error", "results"]
+    lv.assess(r, spec, units if spec.needs_unit else None).select(columns).write.parquet(judged := scratch_path(spark, "livestock"))
+    assessed = spark.read.parquet(judged)
     errors = assessed.where(F.col("error").isNotNull()).select("request_id", "survey", "year", "code", "attempt", "error")
-    errors = errors.cache()
+    if sinks.exists(spark, err_path):
+        errors = errors.join(spark.read.parquet(err_path).select("request_id"), "request_id", "left_anti")
+    sinks.append(lv.flatten(lv.latest_per_cell(lv.successful(assessed)), spec, vocabulary, units).drop("_pos"), path)
+    if not errors.isEmpty():
+        sinks.append(errors, err_path)
     done = assessed.groupBy("year", "code").agg(F.max(F.col("error").isNull()).alias("done"))
-    report = done.groupBy("year").agg(
+    return done.groupBy("year").agg(
         F.count(F.lit(1)).alias("n_cells"),
         F.count_if("done").alias("n_loaded"),
         F.count_if(~F.col("done")).alias("n_failed"),
-    ).collect()
-    sinks.append(rows, path)
-    if not errors.isEmpty():
-        sinks.append(errors, err_path)
-    errors.unpersist()
-    assessed.unpersist()
-    return spark.createDataFrame(report, "year int, n_cells bigint, n_loaded bigint, n_failed bigint")
+    )
 
 
 # ---------------------------------------------------------------- statistics tables
@@ -220,12 +208,13 @@ def merge_herd_rows(replies: DataFrame, vocabulary: Column, path: str) -> DataFr
 # ---------------------------------------------------------------- exports
 
 
-def export_csv(df: DataFrame, path: str) -> None:
+def export_csv(df: DataFrame, path: str, *partition_by: str) -> None:
     """Write ``df`` as ';'-separated UTF-8 text with a header line, quoting only fields that
     hold ';', '"' or a line break (inner quotes doubled)."""
-    text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    text = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
     (
         text.write.mode("errorifexists")
+        .partitionBy(*partition_by)
         .option("sep", ";")
         .option("header", True)
         .option("quote", '"')

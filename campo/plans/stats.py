@@ -122,10 +122,5 @@ def stats_request_urls(spark: SparkSession, root: str) -> DataFrame:
 
 def stats_reply_errors(spark: SparkSession, root: str) -> DataFrame:
     """Reply rows that cannot be loaded, with the reason."""
-    r = ops.with_records(replies(spark, root)).where(~F.col("usable"))
-    reason = (
-        F.when(F.col("status").isNull() | F.col("body").isNull(), F.lit("no_reply"))
-        .when(F.col("status") != 200, F.lit("http_error"))
-        .otherwise(F.lit("not_json"))
-    )
-    return r.select("request_id", "dataset", "code", "period", "attempt", reason.alias("error"))
+    failed = ops.judged(replies(spark, root)).where("error is not null")
+    return failed.select("request_id", "dataset", "code", "period", "attempt", "error")

@@ -89,6 +89,29 @@ def lookup_map(df: DataFrame, key: str, value: str, max_rows: int = 10_000):
     return F.create_map(*args)
 
 
+def translated(df: DataFrame, lookup: DataFrame, *columns: str) -> DataFrame:
+    """Whole-value translation of ``columns`` by a lookup of any size.
+
+    ``lookup`` holds the old value and the new one, in this order; its keys are unique. Values
+    that it lacks stay as they are. Each column is a hash join, broadcast where the lookup's
+    checked size allows it.
+    """
+    small = bounded_broadcast(lookup.toDF("_old", "_new"))
+    for column in columns:
+        df = df.join(small, F.col(column) == F.col("_old"), "left").withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
+    return df
+
+
+def computed_once(df: DataFrame, **columns) -> DataFrame:
+    """Add columns that later filters and projections read instead of computing them again.
+
+    Filters are otherwise pushed below a projection together with the expressions they use, so
+    a parsed document would be parsed once per condition.
+    """
+    values = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(values)))
+
+
 def translate(c, mapping):
     """Whole-value translation: the mapped text when ``c`` is a key of ``mapping``, else ``c``."""
     hit = F.coalesce(F.map_contains_key(mapping, c), F.lit(False))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MODES = ("append", "replace")
@@ -38,6 +39,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern with ``*``."""
+    fs, p = _fs(spark, pattern)
+    return [str(found.getPath()) for found in fs.globStatus(p) or []]
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created in the current run."""
     fs, p = _fs(spark, path)
@@ -59,11 +66,46 @@ def create_if_absent(spark: SparkSession, path: str, schema: StructType) -> bool
     return True
 
 
+# Types in the order in which one can hold the values of those before it.
+WIDENING = ("int", "bigint", "double", "string")
+
+
+def wider(one: str, other: str) -> str:
+    """The type that holds values of both; raises for types outside the widening order."""
+    if one != other and not {one, other} <= set(WIDENING):
+        raise ValueError(f"no type holds both {one} and {other}")
+    return one if one == other else max(one, other, key=WIDENING.index)
+
+
+def append_widening(df: DataFrame, path: str) -> None:
+    """Append rows whose columns or types may differ from the table's.
+
+    Columns that either side lacks are NULL there, and a column takes the wider type. Rows that
+    fit the table are appended as they are. Others change its schema, for which the table is
+    written anew together with them and swapped in, so earlier rows stay readable by any reader.
+    """
+    spark = df.sparkSession
+    if not exists(spark, path):
+        return append(df, path)
+    table = spark.read.parquet(path)
+    old, new = dict(table.dtypes), dict(df.dtypes)
+    types = {c: wider(old.get(c, new.get(c)), new.get(c, old.get(c))) for c in {**old, **new}}
+    shaped = lambda rows: rows.select(*[(F.col(f"`{c}`") if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()])
+    if types == old:
+        return append(shaped(df), path)
+    replace(shaped(table).unionByName(shaped(df)), path)
+
+
 def append(df: DataFrame, path: str, *partition_by: str) -> None:
-    """Append rows by column name; the table is created on the first rows."""
+    """Append rows by column name; the table is created on the first rows.
+
+    Raises if the rows lack columns of the table, have others, or differ in their types.
+    """
     spark = df.sparkSession
     if exists(spark, path):
         target = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+        if unknown := [c for c in df.columns if c not in target]:
+            raise ValueError(f"{path} has no columns {unknown}")
         missing = [c for c in target if c not in df.columns]
         if missing:
             raise ValueError(f"rows for {path} lack columns {missing}")
@@ -114,7 +156,6 @@ def write(df: DataFrame, path: str, mode: str, *partition_by: str) -> None:
 
 
 def reset(spark: SparkSession, path: str) -> None:
-    """Empty a table and keep its schema."""
+    """Empty a table and keep its schema; a failure keeps the old rows."""
     if exists(spark, path):
-        schema = spark.read.parquet(path).schema
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+        replace(spark.createDataFrame([], spark.read.parquet(path).schema), path)

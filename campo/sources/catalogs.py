@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campo.functions.text import MISSING_TOKENS, missing_to_null, token_literals
-from campo.session import bounded_broadcast, small_values, translate
+from campo.session import bounded_broadcast, translate
 
 # Parameters of one statistics-table dataset in a catalog file.
 STAT_DATASET_SCHEMA = "struct<table_code:int,variable:string,classifications:map<string,string>>"
@@ -32,11 +32,11 @@ def select_datasets(manifest: DataFrame, names: list[str] | None) -> DataFrame:
     """The manifest rows of ``names`` (all rows when None). Unknown names raise."""
     if names is None:
         return manifest
-    known = set(small_values(manifest, "dataset"))
-    unknown = sorted(set(names) - known)
+    chosen = manifest.where(F.col("dataset").isin(list(names)))
+    unknown = sorted(set(names) - {r[0] for r in chosen.select("dataset").distinct().collect()})
     if unknown:
         raise ValueError(f"unknown datasets: {unknown}")
-    return manifest.where(F.col("dataset").isin(list(names)))
+    return chosen
 
 
 def read_territories(spark: SparkSession, path: str) -> DataFrame:

@@ -33,9 +33,9 @@ def test_append_refuses_other_types(spark):
 
 
 def test_json_arrays_are_judged_whole(spark):
-    bodies = ["\n\t[]", '[{"a": 1}] \r\n', "[] <html>", '{"a": []}', ""]
+    bodies = ["\n\t[]", '[{"a": "]"}] \r\n', "[] <html>", '{"a": []}', "", '[{"a": 1}] x]', "[1][]", '[1], "b": [2]', "[1]], [[2]", "[1]} [2]"]
     rows = spark.createDataFrame([(b,) for b in bodies], "body string").select(json_array(F.col("body"))).collect()
-    assert [r[0] for r in rows] == [True, True, False, False, False]
+    assert [r[0] for r in rows] == [True, True] + [False] * 8
 
 
 def test_wide_headers_are_reported_in_full(spark):
