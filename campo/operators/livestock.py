@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campo.functions.text import SYMBOLS, is_integer_text, json_array, symbols_to_zero
-from campo.session import computed_once, translate
+from campo.session import computed_once, is_key, looked_up, translate
 
 BODY_SCHEMA = (
     "array<struct<id:string,variavel:string,unidade:string,resultados:array<struct<"
@@ -128,7 +128,7 @@ def assess_all(replies: DataFrame, units: Column | None = None) -> DataFrame:
         .when(bad_value, F.lit("bad_value"))
     )
     if units is not None:
-        unknown = F.exists("results", lambda x: ~F.coalesce(F.map_contains_key(units, x["label"]), F.lit(False)))
+        unknown = F.exists("results", lambda x: ~is_key(units, x["label"]))
         err = err.when(_by_survey(lambda s: s.needs_unit) & unknown, F.lit("unknown_product"))
     return r.withColumn("error", err).drop("_doc")
 
@@ -171,7 +171,7 @@ def flatten(
         translate(label, vocabulary).alias(survey.label_column),
     ]
     if survey.needs_unit:
-        cols.append(translate(F.try_element_at(units, label), vocabulary).alias("unit"))
+        cols.append(translate(looked_up(units, label), vocabulary).alias("unit"))
     elif survey.fixed_unit is not None:
         cols.append(F.lit(survey.fixed_unit).alias("unit"))
     cols.append(symbols_to_zero(F.col("_x.value_text")).alias("value"))

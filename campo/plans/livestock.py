@@ -93,7 +93,7 @@ def livestock_table_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _states(spark: SparkSession, root: str) -> DataFrame:
-    m = read_table(spark, root, "municipalities").select("cd_mun", "uf").dropDuplicates(["cd_mun"])
+    m = read_table(spark, root, "municipalities").groupBy("cd_mun").agg(F.min("uf").alias("uf"))
     return bounded_broadcast(m)
 
 

@@ -33,6 +33,7 @@ def upload_survey_files(
     sources: list[str] | None = None,
     create: bool = True,
     encoding: str = "ISO-8859-1",
+    sep: str = ";",
 ) -> DataFrame:
     """Load uploaded survey files into their sources' all-text raw tables.
 
@@ -41,7 +42,8 @@ def upload_survey_files(
     n_data_lines). ``append`` adds the data lines of every passing file; ``replace`` makes
     each source's table hold only its last passing file (files apply in file_id order),
     staged so a failure keeps the old rows, and leaves sources without a passing file as
-    they were. ``create`` creates the namespace and empty tables first. Write errors raise.
+    they were. ``create`` creates the namespace and empty tables first. ``sep`` parts the fields
+    of a line. Files of a source that is not known fail. Write errors raise.
     """
     sinks.check_mode(mode)
     spark = lines_df.sparkSession
@@ -49,15 +51,16 @@ def upload_survey_files(
     unknown = sorted(set(chosen) - set(csv.SOURCES))
     if unknown:
         raise ValueError(f"unknown survey sources: {unknown}")
-    lines_df = lines_df.where(F.col("source").isin(chosen))
-    gate = csv.header_gate(lines_df, encoding).cache()
+    if sources is not None:
+        lines_df = lines_df.where(F.col("source").isin(chosen))
+    gate = csv.header_gate(lines_df, encoding, sep).cache()
     report = gate.select("file_id", "source", "file_name", "passed", "missing", "extra", "n_data_lines")
     if create:
         sinks.create_namespace(spark, warehouse, RAW_NAMESPACE)
         for name in chosen:
             src = csv.SOURCES[name]
             sinks.create_if_absent(spark, sinks.table_location(warehouse, RAW_NAMESPACE, src.raw_table), raw_schema(src))
-    rows = csv.data_rows(lines_df, gate, encoding)
+    rows = csv.data_rows(lines_df, gate, encoding, sep)
     if mode == "replace":
         winners = ops.last_passing_files(gate).select("file_id")
         rows = rows.join(F.broadcast(winners), "file_id", "left_semi")

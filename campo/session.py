@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Settings a production session should carry; callers pass them to the builder.
@@ -66,27 +68,38 @@ def small_values(df: DataFrame, column: str, max_rows: int = 10_000) -> list:
     return sorted(r[0] for r in rows if r[0] is not None)
 
 
-def lookup_map(df: DataFrame, key: str, value: str, max_rows: int = 10_000):
-    """A small two-column lookup (vocabulary, unit sheet) as a literal map Column.
+def lookup_map(df: DataFrame, key: str, value: str, max_rows: int = BROADCAST_MAX_ROWS) -> Column:
+    """A two-column lookup (vocabulary, unit sheet) as a Column for :func:`looked_up`.
 
-    The lookup is read once and inlined into the plan, so every task resolves keys with an
-    in-memory map inside generated code, without a join. Its size is checked first: above
-    ``max_rows`` entries it is not a lookup and this raises. Duplicate keys must agree.
+    The lookup is read once and inlined into the plan, so every task resolves keys without a
+    join. Its entries lie in small maps, chosen by a checksum of the key, so that finding one
+    takes as long in a large lookup as in a small one. Its size is checked first: above
+    ``max_rows`` entries this raises, and :func:`translated` joins instead. Duplicate keys must agree.
     """
-    rows = df.select(key, value).where(F.col(key).isNotNull()).distinct().limit(max_rows + 1).collect()
+    rows = df.select(key, F.col(value).cast("string")).where(F.col(key).isNotNull()).distinct().limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise ValueError(f"lookup {key} -> {value} has more than {max_rows} entries")
-    pairs: dict = {}
+    parts: list[dict] = [{} for _ in range(1 + len(rows) // 8)]
     for k, v in rows:
-        if k in pairs and pairs[k] != v:
+        part = parts[crc32(k.encode()) % len(parts)]
+        if part.get(k, v) != v:
             raise ValueError(f"lookup key {k!r} has two values")
-        pairs[k] = v
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    args = []
-    for k, v in sorted(pairs.items()):
-        args += [F.lit(k), F.lit(v).cast("string")]
-    return F.create_map(*args)
+        part[k] = v
+    return F.from_json(F.lit(json.dumps(parts)), "array<map<string,string>>")
+
+
+def _part(mapping: Column, c: Column) -> Column:
+    return F.get(mapping, F.pmod(F.crc32(c.cast("binary")), F.size(mapping)).cast("int"))
+
+
+def is_key(mapping: Column, c: Column) -> Column:
+    """Whether a lookup made by :func:`lookup_map` holds ``c``; false for NULL."""
+    return F.coalesce(F.map_contains_key(_part(mapping, c), c), F.lit(False))
+
+
+def looked_up(mapping: Column, c: Column) -> Column:
+    """The value that a lookup made by :func:`lookup_map` holds for ``c``, else NULL."""
+    return F.try_element_at(_part(mapping, c), c)
 
 
 def translated(df: DataFrame, lookup: DataFrame, *columns: str) -> DataFrame:
@@ -114,5 +127,4 @@ def computed_once(df: DataFrame, **columns) -> DataFrame:
 
 def translate(c, mapping):
     """Whole-value translation: the mapped text when ``c`` is a key of ``mapping``, else ``c``."""
-    hit = F.coalesce(F.map_contains_key(mapping, c), F.lit(False))
-    return F.when(hit, F.try_element_at(mapping, c)).otherwise(c)
+    return F.when(is_key(mapping, c), looked_up(mapping, c)).otherwise(c)

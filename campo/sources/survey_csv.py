@@ -1,9 +1,8 @@
 """Survey CSV files landed as physical lines: decoding, parsing and the header check.
 
 Input rows are ``(file_id, source, file_name, line_no, line)`` with ``line`` the raw
-Latin-1 bytes of one physical line; line 0 is the header. Lines are decoded and split by
-Spark's own CSV parser (``from_csv``: ``;`` separator, ``"`` quoting with doubled quotes),
-so parsing stays in the JVM and is spread over all tasks whatever the file sizes.
+Latin-1 bytes of one physical line; line 0 is the header. Lines are decoded and split inside
+the JVM (``;`` by default, ``"`` quoting with doubled quotes), whatever their number of fields.
 
 A file passes when its header names equal its source's raw columns as a set (exact case,
 any order). Values are mapped by header name, never by position.
@@ -18,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campo.functions.text import missing_to_null, token_literals
-from campo.session import BROADCAST_MAX_ROWS
+from campo.session import BROADCAST_MAX_ROWS, computed_once
+from campo.sources.text_files import split_line
 
 
 @dataclass(frozen=True)
@@ -70,12 +70,6 @@ SOURCES = {
     ),
 }
 
-# Fields read of a data line; lines are only loaded under headers with at most ~30 names.
-MAX_FIELDS = 64
-
-_QUOTED = r'"([^"]|"")*"'
-
-
 def decoded(line: Column | str = "line", encoding: str = "ISO-8859-1") -> Column:
     """Line bytes decoded as text (Latin-1 by default)."""
     return F.decode(F.col(line) if isinstance(line, str) else line, encoding)
@@ -86,18 +80,6 @@ def line_text(lines: DataFrame, encoding: str = "ISO-8859-1") -> Column:
     return F.col("text") if "text" in lines.columns else decoded("line", encoding)
 
 
-def split_fields(text: Column, sep: str = ";", max_fields: int = MAX_FIELDS) -> tuple[Column, Column]:
-    """(fields, n_fields): the line's fields as array<string> (empty fields NULL) and the
-    number of fields it holds, counting separators outside quotes."""
-    schema = ", ".join(f"c{i} STRING" for i in range(max_fields))
-    opts = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-    parsed = F.from_csv(text, schema, opts)
-    fields = F.array(*[parsed[f"c{i}"] for i in range(max_fields)])
-    unquoted = F.regexp_replace(text, _QUOTED, "")
-    n = F.size(F.split(unquoted, sep, -1))
-    return fields, n
-
-
 def expected_columns(source: Column) -> Column:
     """The header columns of the line's source as array<string> (NULL for unknown sources)."""
     expr = None
@@ -107,13 +89,11 @@ def expected_columns(source: Column) -> Column:
     return expr
 
 
-def header_gate(lines: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
+def header_gate(lines: DataFrame, encoding: str = "ISO-8859-1", sep: str = ";") -> DataFrame:
     """Per file: header names, missing and extra names against its source, pass flag and the
     number of non-empty data lines. One partial aggregation keyed by file."""
     text = line_text(lines, encoding)
-    width = lines.where("line_no = 0").agg(F.max(split_fields(text)[1])).first()[0]
-    fields, n = split_fields(text, max_fields=max(1, width or 1))
-    header = F.transform(F.slice(fields, 1, n), lambda x: F.coalesce(x, F.lit("")))
+    header = split_line(text, sep)
     is_header = F.col("line_no") == 0
     name = F.col("file_name") if "file_name" in lines.columns else F.lit(None).cast("string")
     agg = lines.groupBy("file_id").agg(
@@ -149,7 +129,7 @@ def header_gate(lines: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
     )
 
 
-def data_rows(lines: DataFrame, gate: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
+def data_rows(lines: DataFrame, gate: DataFrame, encoding: str = "ISO-8859-1", sep: str = ";") -> DataFrame:
     """Data lines of passing files as (source, file_id, line_no, fields map<name, text>).
 
     Empty lines are skipped; short lines leave trailing columns NULL; missing-value tokens
@@ -164,10 +144,7 @@ def data_rows(lines: DataFrame, gate: DataFrame, encoding: str = "ISO-8859-1") -
         passing = F.broadcast(passing)
     text = line_text(lines, encoding)
     body = lines.where((F.col("line_no") > 0)).withColumn("_text", text).where(F.length("_text") > 0)
-    fields, _n = split_fields(F.col("_text"))
-    # The parsed array is projected once and referenced by name, so the plan holds a single
-    # copy of the parser rather than one per output column.
-    joined = body.join(passing, "file_id", "inner").select("source", "file_id", "line_no", "_keys", "_pos", fields.alias("_fields"))
+    joined = computed_once(body.join(passing, "file_id", "inner"), _fields=split_line(F.col("_text"), sep))
     widest = max(len(src.columns) for src in SOURCES.values())
     tokens = token_literals()
     vals = [

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from campo.plans import stats
-from campo.session import lookup_map
+from campo.session import is_key, looked_up, lookup_map, translate, translated
 from campo.sources import catalogs
 from campo.sources.tables import read_table
 
@@ -69,3 +69,14 @@ def test_delimited_typed_read(spark, tmp_path):
     assert types == {"ano": "string", "id": "bigint", "area": "double", "prod": "string", "uf": "string"}
     rows = sorted(tuple(r) for r in catalogs.typed(df, types).collect())
     assert rows == [("2020/21", 7, 1.5, "10,5", " sp"), ("2021/22", None, 2.0, "11", "MT")]
+
+
+def test_lookups_of_twenty_thousand_terms(spark):
+    # Made-up terms; a NULL translation and an unknown term among them.
+    terms = spark.range(20_000).select(F.concat(F.lit("termo "), "id").alias("pt"), F.when(F.col("id") > 0, F.concat(F.lit("term "), "id")).alias("en"))
+    words = lookup_map(terms, "pt", "en")
+    rows = spark.createDataFrame([("termo 19999",), ("termo 0",), ("termo",), (None,)], "pt string")
+    found = rows.select(translate(F.col("pt"), words), looked_up(words, F.col("pt")), is_key(words, F.col("pt"))).collect()
+    assert list(map(tuple, found)) == [("term 19999", "term 19999", True), (None, None, True), ("termo", None, False), (None, None, False)]
+    joined = translated(rows, terms.where("en is not null"), "pt")
+    assert {r[0] for r in joined.collect()} == {"term 19999", "termo 0", "termo", None}

@@ -157,3 +157,15 @@ def test_second_upload_encodes_only_its_own_rows(spark, root, tmp_path):
     assert first == again and sum(r["fact_rows"] for r in first) > 0
     total = sum(spark.read.parquet(f"{tmp_path}/distribution/{f}").count() for f in ("market", "purchase_place", "indicator"))
     assert total == 2 * sum(r["fact_rows"] for r in first)
+
+
+def test_other_separators_and_unknown_sources(spark, tmp_path):
+    # Made-up upload: '|' between fields, a header that repeats a name far to the right.
+    names = [*survey_csv.PURCHASE_PLACE_COLUMNS]
+    wide = [names[0]] * 80 + names[1:]
+    texts = [(1, "base_local_compra", 0, "|".join(wide)), (1, "base_local_compra", 1, "|".join(["a;b"] + ["x"] * 79 + ["last"] * 14)), (2, "other", 0, "A|B")]
+    lines = spark.createDataFrame([(i, s, "f.csv", n, bytearray(t.encode("latin-1"))) for i, s, n, t in texts], "file_id long, source string, file_name string, line_no int, line binary")
+    report = {r.file_id: r.passed for r in uploads.upload_survey_files(lines, str(tmp_path), sep="|").collect()}
+    assert report == {1: True, 2: False}
+    row = spark.read.parquet(f"{tmp_path}/rawdata/local_compra_raw").first()
+    assert (row.categoria, row.idlocal_compra) == ("a;b", "last")
