@@ -12,9 +12,11 @@ and the copies are averaged after each round. All training texts are used once.
 
 from __future__ import annotations
 
+import heapq
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,14 @@ from campo.llm.text import texts_of
 from campo.session import scratch_path
 
 END = b""  # no word is empty
-OWN_CLASSES, ENDINGS = 64, 64
-LEARNED = 8192  # words with weights of their own, the most frequent ones
-HIDDEN = 24
+OWN_CLASSES, ENDINGS = 32, 32
+LEARNED = 2048  # words with weights of their own, the most frequent ones
+HIDDEN = 16
 LANES = 256  # texts read side by side
 STEPS = 16  # words per window of backpropagation
-READ_STEPS = 64  # words per window where nothing is learned
+PIECE = 256  # words of a text learned in one go
+FULL_STEP = 1024  # words in a window whose step is not shortened
+READ_STEPS = 16  # words per window where nothing is learned
 ROUNDS = 3
 RATE = 0.01
 # Words whose counts every executor keeps in memory; the counts of others are joined.
@@ -128,10 +132,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def forward(w: Weights, h: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, list]:
-    """States after each step of ``before`` (steps by lanes), and what the gradient needs."""
-    states, held, n = np.empty((*before.shape, HIDDEN), np.float32), [], HIDDEN
-    for t, x in enumerate(before):
+def forward(w: Weights, h: np.ndarray, window: Window) -> tuple[np.ndarray, list]:
+    """States after each step of a window, and what the gradient needs. Texts start from zero."""
+    states, held, n = np.empty((*window.before.shape, HIDDEN), np.float32), [], HIDDEN
+    for t, x in enumerate(window.before):
+        if window.fresh[t].any():
+            h = np.where(window.fresh[t][:, None], np.float32(0), h)
         into = w["x"][x]
         gates = _sigmoid(into[:, : 2 * n] + h @ w["u"])
         z, r = gates[:, :n], gates[:, n:]
@@ -186,8 +192,9 @@ def within_class(w: Weights, first: np.ndarray, states: np.ndarray, after: np.nd
     return out, g, back
 
 
-def gradient(w: Weights, states: np.ndarray, held: list, before: np.ndarray, after: np.ndarray, real: np.ndarray, first: np.ndarray | None = None) -> Weights:
-    """Of the mean loss over the steps that are ``real``, by backpropagation through the window."""
+def gradient(w: Weights, states: np.ndarray, held: list, window: Window, first: np.ndarray | None = None) -> Weights:
+    """Of the mean loss over the words of a window, by backpropagation through it."""
+    _, fresh, before, after, real = window
     n, flat, kind = HIDDEN, states.reshape(-1, HIDDEN), after.ravel()
     weight = (real.ravel() / max(1, real.sum())).astype(states.dtype)
     inner, back_inner = {}, 0
@@ -209,64 +216,85 @@ def gradient(w: Weights, states: np.ndarray, held: list, before: np.ndarray, aft
         g["v"] += (r * h).T @ d_new
         g["u"] += h.T @ d_gates
         into[t] = np.concatenate([d_gates, d_new], axis=1)
-        back = back * (1 - z) + d_rh * r + d_gates @ w["u"].T
+        back = (back * (1 - z) + d_rh * r + d_gates @ w["u"].T) * ~fresh[t][:, None]
     order = np.argsort(before.ravel(), kind="stable")
     kinds, first = np.unique(before.ravel()[order], return_index=True)
     g["x"][kinds] = np.add.reduceat(into.reshape(-1, 3 * n)[order], first, axis=0)
     return g
 
 
-def windows(texts: list[np.ndarray], most: int = STEPS) -> Iterator[tuple[list[int], int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Texts of like length side by side: ``texts, first step, before, after, real`` per window.
+class Window(NamedTuple):
+    """Steps of several lanes, one column each."""
 
-    Texts that have ended leave, so the ones that go on are always the first lanes.
+    of: np.ndarray  # which text a word belongs to
+    fresh: np.ndarray  # whether a text starts here
+    before: np.ndarray  # the place of the word before
+    after: np.ndarray  # the place of the word to predict
+    real: np.ndarray  # whether there is a word
+
+
+def windows(texts: list[np.ndarray], end: int, most: int = STEPS, lanes: int = LANES) -> Iterator[Window]:
+    """Texts one after the other in lanes of about equal length, cut into windows.
+
+    A lane starts its next text as soon as one ends, so that lanes stay full whatever the
+    lengths; ``end`` is the place before a text's first word. Lanes that have ended leave, so the
+    ones that go on are always the first.
     """
-    order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
-    for at in range(0, len(order), LANES):
-        lanes = order[at : at + LANES]
-        for start in range(0, len(texts[lanes[0]]), most):
-            lanes = [i for i in lanes if len(texts[i]) > start]
-            steps = min(most, len(texts[lanes[0]]) - start)
-            after, real = np.zeros((steps, len(lanes)), np.int32), np.zeros((steps, len(lanes)), bool)
-            before = np.zeros((steps, len(lanes)), np.int32)
-            for lane, i in enumerate(lanes):
-                own = texts[i][start : start + steps]
-                after[: len(own), lane], real[: len(own), lane] = own, True
-                before[1 : len(own), lane] = own[:-1]
-                before[0, lane] = texts[i][start - 1]  # at the start that is its end
-            yield lanes, start, before, after, real
+    sizes = [len(t) for t in texts]
+    lanes = min(lanes, 1 + sum(sizes) // max(sizes, default=1))
+    filled = [(0, lane, []) for lane in range(lanes)]
+    for i in sorted(range(len(texts)), key=lambda i: -sizes[i]):
+        size, lane, own = filled[0]
+        heapq.heapreplace(filled, (size + sizes[i], lane, [*own, i]))
+    filled = [f for f in sorted(filled, key=lambda f: -f[0]) if f[0]]
+    if not filled:
+        return
+    shape = filled[0][0], len(filled)
+    of, after, fresh, real = np.zeros(shape, np.int32), np.zeros(shape, np.int32), np.zeros(shape, bool), np.zeros(shape, bool)
+    for lane, (size, _, own) in enumerate(filled):
+        own_sizes = [sizes[i] for i in own]
+        after[:size, lane], of[:size, lane] = np.concatenate([texts[i] for i in own]), np.repeat(own, own_sizes)
+        fresh[np.cumsum([0, *own_sizes[:-1]]), lane], real[:size, lane] = True, True
+    before = np.roll(after, 1, axis=0)
+    before[fresh] = end
+    for start in range(0, shape[0], most):
+        part = slice(start, start + most), slice(0, int(real[start].sum()))
+        yield Window(of[part], fresh[part], before[part], after[part], real[part])
 
 
 def train(w: Weights, texts: list[np.ndarray], memory: Weights, first: np.ndarray | None = None) -> None:
     """One pass over sequences of places, changing ``w``; the state is carried across windows.
 
-    Weights of words that a window does not have stay as they are.
+    Long texts are learned in pieces, which lets few texts fill many lanes. A window with fewer words takes a smaller step. Weights of words that it does not have stay
+    as they are.
     """
-    h = None
-    for lanes, start, before, after, real in windows(texts):
-        h = np.zeros((len(lanes), HIDDEN), np.float32) if start == 0 else h[: len(lanes)]
-        states, held = forward(w, h, before)
-        for name, g in gradient(w, states, held, before, after, real, first).items():
+    h = np.zeros((LANES, HIDDEN), np.float32)
+    if not texts:
+        return
+    pieces = [t[at : at + PIECE] for t in texts for at in range(0, len(t), PIECE)]
+    for window in windows(pieces, texts[0][-1]):
+        states, held = forward(w, h[: window.real.shape[1]], window)
+        rate = RATE * min(1.0, window.real.sum() / FULL_STEP)
+        for name, g in gradient(w, states, held, window, first).items():
             old = memory.setdefault(name, np.zeros_like(g))
             at = np.flatnonzero(g.any(1)) if name == "x" else slice(None)
             # One step size for all words within classes: own ones would wear down rare words.
             square = g[at] ** 2 if name not in "st" else np.full_like(g, np.abs(g).max() ** 2)
             old[at] = np.where(old[at] > 0, 0.98 * old[at] + 0.02 * square, square)
-            w[name][at] -= RATE * g[at] / (np.sqrt(old[at]) + 1e-6)
+            w[name][at] -= rate * g[at] / (np.sqrt(old[at]) + 1e-6)
         h = states[-1]
 
 
 def score(w: Weights, texts: list[np.ndarray], first: np.ndarray | None = None) -> np.ndarray:
     """Natural log-probability of each sequence of places."""
-    sums, h = np.zeros(len(texts)), None
-    for lanes, start, before, after, real in windows(texts, READ_STEPS):
-        h = np.zeros((len(lanes), HIDDEN), np.float32) if start == 0 else h[: len(lanes)]
-        states, _ = forward(w, h, before)
-        flat, kind, inner = states[real], after[real], 0
+    sums, h = np.zeros(len(texts)), np.zeros((LANES, HIDDEN), np.float32)
+    for window in windows(texts, texts[0][-1] if texts else 0, READ_STEPS):
+        states, _ = forward(w, h[: window.real.shape[1]], window)
+        flat, kind, inner = states[window.real], window.after[window.real], 0
         if first is not None:
             inner, kind = within_class(w, first, flat, kind)[0], classes_of(first, kind)
         own = chances(w, flat, kind)[1] + inner
-        sums[lanes] += np.bincount(np.nonzero(real)[1], own, len(lanes))
+        sums += np.bincount(window.of[window.real], own, len(texts))
         h = states[-1]
     return sums
 

@@ -30,7 +30,7 @@ def token_file_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token files in id order and report what the files hold."""
     docs = read_table(spark, root, "documents")
     path = scratch_path(spark, "token-files")
-    ordered = token_files.in_id_order(docs, pieces_of(n_bytes(docs), 32 << 20))
+    ordered = token_files.in_id_order(docs, pieces_of(n_bytes(docs), 16 << 20))
     token_files.write_token_files(ordered, path, tokens.id_encoder(ordered, tokenizer_file()))
     n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
     return token_files.read_token_files(spark, path, n_tokens, F.crc32("ids").alias("ids_crc32"))

@@ -127,8 +127,9 @@ def read_token_files(spark: SparkSession, path: str, *wanted: Column) -> DataFra
                         ["path", "doc_id", "start", "ids"],
                     )
 
-    # One row per file: a running total over the file names, which follow the partitions.
-    before = files.mapInArrow(count, "path string, n long").select("path", (F.sum("n").over(Window.orderBy("path")) - F.col("n")).alias("before"))
+    # One row per file: a running total over the partition numbers in their names.
+    number = F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("long")
+    before = files.mapInArrow(count, "path string, n long").select("path", (F.sum("n").over(Window.orderBy(number)) - F.col("n")).alias("before"))
     read = files.mapInArrow(unpack, "path string, doc_id long, start long, ids binary")
     read = read.select("path", "doc_id", "start", *(wanted or ["ids"]))
     return read.join(before, "path").withColumn("start", F.col("start") + F.col("before")).drop("path", "before")

@@ -18,7 +18,7 @@ from campo.llm.text import texts_of
 
 # New words that a Python worker remembers before it starts afresh. The words before those are
 # kept until then, so that words in steady use are never encoded twice.
-REMEMBERED_WORDS = 450_000
+REMEMBERED_WORDS = 300_000
 
 # Byte-level vocabularies spell each byte as a printable character: its own where it has one,
 # else the next free one from 256 on.
@@ -33,7 +33,7 @@ class WordEncoder:
     between a letter and a punctuation mark. Words of lower-case letters go straight to the
     vocabulary model, as nothing in them is left to normalise or split. Other new words go to
     the tokenizer in one call, parted by its end token, which cannot occur inside a word's own
-    ids; words that spell a special token are encoded by themselves.
+    ids; words that spell a special token in any case are encoded by themselves.
     """
 
     def __init__(self, file: str):
@@ -41,8 +41,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.part = self.special[-1]
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [s.lower().encode() for s in special]
+        self.part = special[-1]
         self.part_id = self.tokenizer.token_to_id(self.part)
         self.known: dict[bytes, bytes] = {}
         self.before: dict[bytes, bytes] = {}
@@ -51,7 +52,14 @@ class WordEncoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def learn(self, new: list[bytes]) -> None:
-        """Remember new words: in lower case, with a full stop or comma after a letter apart."""
+        """Remember new words: in lower case, with a full stop or comma after a letter apart.
+
+        Words that hold a special token in any case are encoded as they are, as only its exact
+        spelling is special.
+        """
+        if odd := [w for w in new if any(s in w.lower() for s in self.special)]:
+            self.known.update((w, self.ids(w.decode("utf-8", "replace")).tobytes()) for w in odd)
+            new = [w for w in new if w not in self.known]
         parts = [(w[:-1], w[-1:]) if w[-1:] in b".," and w[-2:-1].isalpha() else (w,) for w in map(bytes.lower, new)]
         self.look_up([p for p in set().union(*parts) if p not in self.known])
         for word, own in zip(new, parts, strict=True):
@@ -69,16 +77,12 @@ class WordEncoder:
         self.look_up_mixed(mixed)
 
     def look_up_mixed(self, new: list[bytes]) -> None:
-        texts = [w.decode("utf-8", "replace") for w in new]
-        plain = [i for i, t in enumerate(texts) if not any(s in t for s in self.special)]
-        for i in set(range(len(new))) - set(plain):
-            self.known[new[i]] = self.ids(texts[i]).tobytes()
-        if plain:
-            found = self.ids(self.part.join(texts[i] for i in plain))
+        if new:
+            found = self.ids(self.part.join(w.decode("utf-8", "replace") for w in new))
             ends = [*np.flatnonzero(found == self.part_id).tolist(), len(found)]
             raw, start = found.tobytes(), 0
-            for i, end in zip(plain, ends, strict=True):
-                self.known[new[i]] = raw[4 * start : 4 * end]
+            for word, end in zip(new, ends, strict=True):
+                self.known[word] = raw[4 * start : 4 * end]
                 start = end + 1
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:

@@ -29,7 +29,7 @@ def made_up_rows() -> list[tuple]:
     shared, passage = line(6), line(150)
     texts = [f"{line(rng.randint(1, 80))}\n \t{shared.upper() if i % 2 else shared} \n{line(9)}" for i in range(12)]
     texts += [f"{line(7)}\n{passage} {line(5)}" for _ in range(3)] + [texts[0]] * 3 + [line(3000)]
-    texts += [None, "", "  \n\n", "it's 1.5%, <|endoftext|>  \x1c x", "the same " * 120, "ÀB.C,d."]
+    texts += [None, "", "  \n\n", "it's 1.5%, a<|EndOfText|>. <|ENDOFTEXT|> b<|endoftext|>, <|endoftext|>  \x1c x", "the same " * 120, "ÀB.C,d."]
     rows = [(i, t, ["b", "a", None][i % 3], "own column", i) for i, t in enumerate(texts)]
     return [*rows, rows[0], (None, "a text without an id", None, None, None)]
 
@@ -230,12 +230,13 @@ def test_language_model_gradient_and_gain(docs, empty):
     rng = np.random.default_rng(0)
     w = {k: v.astype(np.float64) for k, v in lm.new_weights(np.full(12, 1 / 12)).items()}
     w["o"] = rng.standard_normal(w["o"].shape) * 0.3
-    texts = [rng.integers(0, 12, n).astype(np.int32) for n in (7, 5)]
-    _, _, before, after, real = next(lm.windows(texts))
-    start = np.zeros((2, lm.HIDDEN))
-    states, held = lm.forward(w, start, before)
-    found = lm.gradient(w, states, held, before, after, real)
-    loss = lambda: -lm.chances(w, lm.forward(w, start, before)[0][real].astype(np.float64), after[real])[1].mean()
+    texts = [rng.integers(0, 12, n).astype(np.int32) for n in (7, 5, 3)]
+    window = next(lm.windows(texts, 0, lanes=2))
+    assert window.real.sum() == 15 and window.fresh.sum() == 3 and window.fresh[1:].any()
+    start, real = np.zeros((window.real.shape[1], lm.HIDDEN)), window.real
+    states, held = lm.forward(w, start, window)
+    found = lm.gradient(w, states, held, window)
+    loss = lambda: -lm.chances(w, lm.forward(w, start, window)[0][real].astype(np.float64), window.after[real])[1].mean()
     for name, g in found.items():
         at = np.unravel_index(np.abs(g).argmax(), g.shape)
         w[name][at] += 1e-2
@@ -264,11 +265,11 @@ def test_language_model_learns_words_of_one_class():
     assert found > before / 2 and found > lm.score(w, swapped, known.first).sum() + 100
 
     w = {k: v.astype(np.float64) for k, v in w.items()}
-    _, _, before, after, real = next(lm.windows(texts[:3]))
-    start = np.zeros((3, lm.HIDDEN))
-    flat = lambda: lm.forward(w, start, before)[0][real].astype(np.float64)
-    loss = lambda: -(lm.chances(w, flat(), lm.classes_of(known.first, after[real]))[1] + lm.within_class(w, known.first, flat(), after[real])[0]).mean()
-    for name, g in lm.gradient(w, *lm.forward(w, start, before), before, after, real, known.first).items():
+    window = next(lm.windows(texts[:3], 0))
+    start, after = np.zeros((window.real.shape[1], lm.HIDDEN)), window.after[window.real]
+    flat = lambda: lm.forward(w, start, window)[0][window.real].astype(np.float64)
+    loss = lambda: -(lm.chances(w, flat(), lm.classes_of(known.first, after))[1] + lm.within_class(w, known.first, flat(), after)[0]).mean()
+    for name, g in lm.gradient(w, *lm.forward(w, start, window), window, known.first).items():
         at = np.unravel_index(np.abs(g).argmax(), g.shape)
         w[name][at] += 1e-2
         up = loss()
@@ -293,6 +294,26 @@ def test_language_model_base_scores(docs, empty):
     assert lm.score_documents(empty, held_out).count() == 0
 
 
+def test_language_model_beats_word_shares_on_held_out_texts(spark):
+    # Made up for the test: every word is followed by one of three others.
+    rng = random.Random(1)
+    words = [f"w{i}{rng.choice('abcdef')}" for i in range(300)]
+    after = {w: rng.sample(words, 3) for w in words}
+
+    def text():
+        made = [rng.choice(words)]
+        while len(made) < 100:
+            made.append(rng.choice(after[made[-1]]))
+        return " ".join(made)
+
+    from pyspark.sql import functions as F
+
+    texts = spark.createDataFrame([(i, text()) for i in range(1500)], "doc_id long, text string").repartition(2)
+    scored = lm.score_documents(texts, F.col("doc_id") % 5 == 1).where("held_out")
+    base, learned = scored.agg(F.sum("base_score"), F.sum("score")).first()
+    assert learned > 0.97 * base
+
+
 def test_mix_meets_its_targets(docs, empty):
     plan = mixing.mix(docs, block=8)
     rows = mixing.words_taken(plan, 8).collect()
