@@ -137,10 +137,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block: int = BLOC
     spark, documents = docs.sparkSession, measure(docs)
     sizes = documents.groupBy("source").agg(F.sum("size").alias("n")).orderBy(F.col("source").asc_nulls_last()).collect()
     given = targets([r.n for r in sizes], [weights[i % len(weights)] for i in range(len(sizes))])
-    blocks = [min(round(t / block), MOST_PASSES * -(-r.n // block)) for t, r in zip(given, sizes, strict=True)]
+    there = [-(-r.n // block) for r in sizes]
+    # A source's last block is shorter, which counts where there are few.
+    blocks = [min(round(t * n / r.n), MOST_PASSES * n) if n else 0 for t, n, r in zip(given, there, sizes, strict=True)]
     kind = docs.schema["source"].dataType.simpleString()
     sources = spark.createDataFrame([(r.source, r.n, t, i) for i, (r, t) in enumerate(zip(sizes, given, strict=True))], f"source {kind}, source_size long, target double, number int")
-    there = [-(-r.n // block) for r in sizes]
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -157,19 +158,24 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block: int = BLOC
     return Mix(documents, sources, draws.mapInArrow(take, "shard int, slot long, number int, block long"))
 
 
-def parts_taken(plan: Mix, block: int = BLOCK) -> DataFrame:
-    """``doc_id, source, key, first, start, n, uses``: each document's words by block.
+def parts_of(plan: Mix, block: int = BLOCK) -> DataFrame:
+    """``doc_id, source, key, first, number, block, start, n``: each document's words by block.
 
-    ``start`` counts from the document's first word; ``uses`` is how often the mix takes them.
+    ``start`` counts from the document's first word, ``first`` is its place in the source.
     """
     numbers = F.broadcast(plan.sources.select(F.col("source").alias("s"), "number"))
     docs = plan.documents.where("size > 0").join(numbers, F.col("source").eqNullSafe(F.col("s")))
     at, last = F.col("first"), F.col("first") + F.col("size")
     spans = docs.select("doc_id", "source", "key", "size", "first", "number", F.explode(F.sequence(F.floor(at / block), F.floor((last - 1) / block))).alias("block"))
     start = F.greatest(at, F.col("block") * block)
-    spans = spans.select("doc_id", "source", "key", "first", "number", "block", (start - at).alias("start"), (F.least(last, (F.col("block") + 1) * block) - start).alias("n"))
+    n = F.least(last, (F.col("block") + 1) * block) - start
+    return spans.select("doc_id", "source", "key", "first", "number", "block", (start - at).alias("start"), n.alias("n"))
+
+
+def parts_taken(plan: Mix, block: int = BLOCK) -> DataFrame:
+    """The parts of :func:`parts_of` in the mix, with ``uses``: how many slots take them."""
     uses = plan.slots.groupBy("number", "block").agg(F.count("*").alias("uses"))
-    return spans.join(uses, ["number", "block"]).drop("number", "block")
+    return parts_of(plan, block).join(uses, ["number", "block"]).drop("number", "block")
 
 
 def words_taken(plan: Mix, block: int = BLOCK) -> DataFrame:
@@ -181,6 +187,33 @@ def words_taken(plan: Mix, block: int = BLOCK) -> DataFrame:
     return docs.join(taken, same, "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
+def mixed_blocks(docs: DataFrame, plan: Mix, block: int = BLOCK) -> DataFrame:
+    """The mix shard by shard: ``shard, slot, source, text`` for every block it takes.
+
+    A shard holds the sources in the shares drawn for it; its blocks in the order of ``slot``
+    and ``source`` are its training text. A block holds the words of one or more documents of its source.
+    """
+    parts = parts_of(plan, block)
+    by = [F.col(c).alias(f"__{c}") for c in ("doc_id", "source", "key")]
+    cuts = parts.groupBy(*by).agg(F.collect_list(F.struct("number", "block", "first", "start", "n")).alias("cuts"))
+    same = docs["doc_id"].eqNullSafe(F.col("__doc_id")) & docs["source"].eqNullSafe(F.col("__source")) & (F.xxhash64(docs["text"]) == F.col("__key"))
+    both = docs.join(cuts, same).select(F.col("text").cast("binary").alias("text"), "cuts")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for text, own in zip(b.column("text"), b.column("cuts"), strict=True):
+                words, own = text.as_py().split(), own.as_py()
+                pieces = [b" ".join(words[c["start"] : c["start"] + c["n"]]) for c in own]
+                columns = [pa.array([c[k] for c in own], pa.int64()) for k in ("number", "block", "first", "start")]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(pieces, pa.binary()).cast(pa.string())], ["number", "block", "first", "start", "piece"])
+
+    pieces = both.mapInArrow(cut, "number long, block long, first long, start long, piece string")
+    in_order = F.transform(F.sort_array(F.collect_list(F.struct("first", "start", "piece"))), lambda p: p["piece"])
+    blocks = pieces.groupBy(F.col("number").cast("int").alias("number"), "block").agg(F.array_join(in_order, " ").alias("text"))
+    named = F.broadcast(plan.sources.select("number", "source"))
+    return plan.slots.join(blocks, ["number", "block"]).join(named, "number").select("shard", "slot", "source", "text")
+
+
 def cut_runs(text: bytes, parts: list[tuple[int, int, int]]) -> list[bytes]:
     """The texts that a mix takes from one: for each pass, its runs of neighbouring words."""
     out, ends = [], []

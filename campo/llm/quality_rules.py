@@ -119,6 +119,6 @@ def rate_documents(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the rules, with its columns only."""
-    if "kept" in {c.lower() for c in docs.columns}:
-        raise ValueError("rename the column kept first")
-    return rate_documents(docs).where("kept").select(docs.columns)
+    own = {c: c if c.lower() == "text" else f"own column {i}" for i, c in enumerate(docs.columns)}
+    rated = rate_documents(docs.withColumnsRenamed(own)).where("kept")
+    return rated.select([F.col(name).alias(c) for c, name in own.items()])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -71,11 +72,11 @@ def reach(sample: np.ndarray, groups: list[list[int]], distance: int, rows: int)
     Two fingerprints within ``distance`` must be within reach in some part if the distances,
     each plus one, add up to ``distance`` plus one.
     """
-    apart = sample[:, None] ^ sample[None, :]
+    apart = (sample[:, None] ^ sample[None, :])[~np.eye(len(sample), dtype=bool)]  # none is its own candidate
     best = {0: (0.0, [])}
     for group in groups:
         own = np.bitwise_count(apart & np.uint64(sum(1 << b for b in group)))
-        filed = np.cumsum([len(list(combinations(group, t))) for t in range(min(distance, 3) + 1)])
+        filed = [keys_of(group, t) for t in range(min(distance, 3) + 1)]
         cost = [0.0] + [float((own <= t).sum()) / max(1, own.size) * rows + 2 * float(filed[t]) for t in range(len(filed))]
         new: dict[int, tuple[float, list[int]]] = {}
         for used, (sum_, chosen) in best.items():
@@ -86,6 +87,21 @@ def reach(sample: np.ndarray, groups: list[list[int]], distance: int, rows: int)
     return best[distance + 1][1]
 
 
+def plan_parts(sample: np.ndarray, distance: int, rows: int) -> list[tuple[list[int], int]]:
+    """The bits of each part to look at, and the largest distance within it.
+
+    Parts are wide enough that a value is shared by few of ``rows`` fingerprints. There are at
+    least two, as a single one would have to be tried with every change of ``distance`` bits.
+    """
+    groups = group_bits(sample, max(2, min(distance + 1, 64 // (max(rows, 2).bit_length() + 2))))
+    return [(g, t) for g, t in zip(groups, reach(sample, groups, distance, rows), strict=True) if t >= 0]
+
+
+def keys_of(group: list[int], most: int) -> int:
+    """Under how many values a fingerprint is filed for one part."""
+    return sum(comb(len(group), t) for t in range(most + 1))
+
+
 def close_pairs(prints: np.ndarray, distance: int, free: int = (1 << 64) - 1) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of positions at most ``distance`` bits apart that link all such fingerprints.
 
@@ -141,9 +157,7 @@ def links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     """
     rows = prints.count()
     sample = np.array([r[0] for r in prints.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(SAMPLE).collect()], np.int64).view(np.uint64)
-    # Parts wide enough that a value is shared by few of this many fingerprints.
-    groups = group_bits(sample, max(1, min(distance + 1, 64 // (max(rows, 2).bit_length() + 2))))
-    plan = [(g, t) for g, t in zip(groups, reach(sample, groups, distance, rows), strict=True) if t >= 0]
+    plan = plan_parts(sample, distance, rows)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,6 +7,8 @@ lost executor costs a part of one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,31 +19,39 @@ from campo.session import scratch_path
 from campo.sources.tables import read_table
 
 
-def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with the length column, if any, true to the changed text."""
+def _changed(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change(docs)`` with the columns of ``docs``.
+
+    Operators add columns of their own; those of ``docs`` have other names meanwhile, so that
+    none is overwritten.
+    """
+    used = ("doc_id", "text", "source")
+    names = {c: c if c.lower() in used else f"own column {i}" for i, c in enumerate(docs.columns)}
+    changed = change(docs.withColumnsRenamed(names))
+    back = changed.select([F.col(name).alias(c) for c, name in names.items()])
     length = {c: F.length("text").cast(docs.schema[c].dataType) for c in docs.columns if c == "n_chars"}
-    return changed.select(docs.columns).withColumns(length) if length else changed.select(docs.columns)
+    return back.withColumns(length) if length else back
 
 
 def reject_bad_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are too short or repeat themselves go."""
-    return quality_rules.keep_good(docs)
+    return _changed(docs, quality_rules.keep_good)
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines found in ten documents or more go from all of them; near copies count as one."""
     index = line_dedup.LineIndex(line_dedup.count_lines_of_groups(docs), None).save(scratch_path(spark, "line-index"))
-    return _like(docs, line_dedup.drop_common_lines(docs, index))
+    return _changed(docs, lambda own: line_dedup.drop_common_lines(own, index))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates stays."""
-    return simhash.keep_one(docs)
+    return _changed(docs, simhash.keep_one)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sources take their target shares; a document's text appears as often as the mix takes it."""
-    return _like(docs, mixing.mixed_documents(docs, mixing.mix(docs)))
+    return _changed(docs, lambda own: mixing.mixed_documents(own, mixing.mix(own)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
