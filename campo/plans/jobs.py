@@ -175,18 +175,35 @@ def load_stat_tables(
 # ---------------------------------------------------------------- upserts
 
 
-def upsert(updates: DataFrame, path: str, key: list[str], order: list[str]) -> DataFrame:
+PART = "key_part_of_"  # column that a merged table is partitioned by, with the number of parts
+
+
+def upsert(updates: DataFrame, path: str, key: list[str], order: list[str], parts: int = 32) -> DataFrame:
     """Merge ``updates`` into the table at ``path`` by ``key``: per key the row greatest in
-    ``order`` wins, NULL key parts matching NULL. Rerunning with the same rows changes
-    nothing. The merged table is staged, then swapped in."""
-    spark = updates.sparkSession
-    both = updates
-    if sinks.exists(spark, path):
-        both = spark.read.parquet(path).unionByName(updates)
-    others = [c for c in updates.columns if c not in key]
-    merged = both.groupBy(*key).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_w")).select(*key, "_w.*")
-    sinks.replace(merged, path)
-    return spark.read.parquet(path)
+    ``order`` wins, NULL key parts matching NULL. Rerunning with the same rows changes nothing.
+
+    The table is partitioned by a hash of the key into ``parts`` parts, a number that is fixed
+    when it is created. Only parts with updates are read and written again; the merged rows are
+    complete before they replace the old ones. Without rows nothing is written.
+    """
+    spark, others = updates.sparkSession, [c for c in updates.columns if c not in key]
+    table = spark.read.parquet(path) if sinks.exists(spark, path) else None
+    column = f"{PART}{parts}" if table is None else next(c for c in table.columns if c.startswith(PART))
+    part = F.pmod(F.xxhash64(*key), F.lit(int(column.removeprefix(PART)))).cast("int")
+    latest = lambda rows: rows.groupBy(*key).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_w")).select(*key, "_w.*")
+    latest(updates).withColumn(column, part).write.parquet(scratch := scratch_path(spark, "updates"))
+    new = spark.read.parquet(scratch)
+    touched = [r[0] for r in new.select(column).distinct().collect()]  # at most one per part
+    if not touched:
+        return new.drop(column) if table is None else table.drop(column)
+    merged = new
+    if table is not None:
+        old = table.where(F.col(column).isin(touched)).drop(column)
+        latest(old.unionByName(new.drop(column))).withColumn(column, part).write.parquet(scratch := scratch_path(spark, "merged"))
+        merged = spark.read.parquet(scratch)
+    spread = merged.repartition(len(touched), column)
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    return spark.read.parquet(path).drop(column)
 
 
 def merge_stat_records(replies: DataFrame, path: str) -> DataFrame:

@@ -92,6 +92,21 @@ def test_upserts_are_idempotent(spark, root, tmp_path):
     assert_same_rows(merged.collect(), lv_plans.livestock_table_merge(spark, root).collect(), "herd merge")
 
 
+def test_upsert_rewrites_only_parts_with_updates(spark, tmp_path):
+    # Made-up rows: (key, key that may be NULL, time, value).
+    frame = lambda rows: spark.createDataFrame(rows, "a int, b string, at int, value string")
+    path = str(tmp_path / "merged")
+    assert jobs.upsert(frame([]), path, ["a", "b"], ["at"]).collect() == [] and not (tmp_path / "merged").exists()
+    jobs.upsert(frame([(i, None, 1, f"old {i}") for i in range(40)]), path, ["a", "b"], ["at"], parts=8)
+    files = lambda: {p: p.stat().st_mtime_ns for p in (tmp_path / "merged").glob("*/*.parquet")}
+    before = files()
+    merged = jobs.upsert(frame([(3, None, 2, "new"), (4, None, 0, "late"), (3, "x", 1, "other")]), path, ["a", "b"], ["at"]).collect()
+    want = {(i, None): f"old {i}" for i in range(40)} | {(3, None): "new", (3, "x"): "other"}
+    assert {(r.a, r.b): r.value for r in merged} == want and len(merged) == 41
+    kept = {p for p, t in before.items() if files().get(p) == t}
+    assert 8 - 3 <= len({p.parent for p in kept}) < 8
+
+
 def test_herd_export_round_trip(spark, root):
     out = lv_plans.herd_csv_export(spark, root)
     want = [(r["code"], r["year"], r["type_of_herd"], str(r["value"])) for r in lv_plans.herd_load(spark, root).collect()]
