@@ -24,15 +24,18 @@ FACT_NAMESPACE = "distribution"
 # ---------------------------------------------------------------- facts and dimensions
 
 
-def encode_fact(raw: DataFrame, members: DataFrame, warehouse: str, fact: str, mode: str = "append") -> DataFrame:
+def encode_fact(raw: DataFrame, members: DataFrame, warehouse: str, fact: str, mode: str = "append", table: str | None = None) -> DataFrame:
     """Encode raw survey rows into a fact table and write its reject report.
 
     ``mode`` is 'append' or 'replace' (anything else raises before any work). The market
     fact is written partitioned by harvest year. A replace is staged: the table being written
-    is swapped to the new rows only after they are complete. Returns the reject report rows
-    as written.
+    is swapped to the new rows only after they are complete. With ``table``, a replaced fact
+    becomes that catalog table instead, whose readers never find it missing. Returns the reject
+    report rows as written.
     """
     sinks.check_mode(mode)
+    if table and mode != "replace":
+        raise ValueError("only a replaced fact can be published as a catalog table")
     spark = raw.sparkSession
     spec = star.FACTS[fact]
     dims = star.Dimensions(members)
@@ -40,7 +43,10 @@ def encode_fact(raw: DataFrame, members: DataFrame, warehouse: str, fact: str, m
     path = sinks.table_location(warehouse, FACT_NAMESPACE, fact)
     reject_path = sinks.table_location(warehouse, FACT_NAMESPACE, f"{fact}_rejects")
     rows = star.encode(raw, dims, spec)
-    sinks.write(rows, path, mode, *(["safra"] if fact == "market" else []))
+    if table:
+        sinks.publish(rows, table, f"{path}_versions")
+    else:
+        sinks.write(rows, path, mode, *(["safra"] if fact == "market" else []))
     sinks.write(star.rejects(raw, dims, spec), reject_path, mode)
     return spark.read.parquet(reject_path)
 

@@ -4,7 +4,8 @@ A table is a Parquet folder ``<warehouse>/<namespace>/<name>``. Appends are plai
 distributed writes, refused when the types differ. A replace writes the new rows to a folder
 beside the table, moves the old table aside and the new one in its place; a failure at any
 point leaves or restores the old table. The old rows stay beside the table, in a hidden folder
-named ``.<name>-before-<id>``, for its owner to remove. Write errors always raise.
+named ``.<name>-before-<id>``, for its owner to remove. Between the two moves a reader finds no
+table; :func:`publish` switches a catalog table without such a gap. Write errors always raise.
 """
 
 from __future__ import annotations
@@ -147,6 +148,29 @@ def replace(df: DataFrame, path: str, *partition_by: str) -> None:
     spark.catalog.refreshByPath(path)
 
 
+def publish(df: DataFrame, table: str, folder: str) -> None:
+    """Make ``df`` the rows of the catalog table ``table``, in one step for its readers.
+
+    The rows are written to a new folder under ``folder``; then the catalog points the table
+    there. Nothing is renamed, so this holds on object stores too: a reader sees the old rows or
+    the new ones, and one that has begun goes on with the old files, which stay for the table's
+    owner to remove. The columns must be those of the table.
+    """
+    spark = df.sparkSession
+    if there := spark.catalog.tableExists(table):
+        old = spark.table(table).dtypes
+        if df.dtypes != old:
+            raise ValueError(f"{table} has columns {old}, not {df.dtypes}")
+    version = f"{folder.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(version)
+    if there:
+        location = version.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, version, "parquet")
+
+
 def write(df: DataFrame, path: str, mode: str, *partition_by: str) -> None:
     check_mode(mode)
     if mode == "append":

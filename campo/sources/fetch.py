@@ -96,53 +96,3 @@ def land(replies: DataFrame, path: str) -> DataFrame:
     """Append fetched replies to the landing table at ``path`` and return them as stored."""
     replies.write.mode("append").parquet(path)
     return replies.sparkSession.read.parquet(path)
-
-
-def retry_until_complete(
-    requests: DataFrame,
-    key: list[str],
-    transport,
-    landing: str,
-    budget: int = 5,
-    delay_seconds: float = 0.0,
-    partitions: int | None = None,
-    max_rounds: int | None = None,
-) -> DataFrame:
-    """Fetch rounds over pending requests until none remain or each has used ``budget`` tries.
-
-    Each round makes one attempt per pending request and lands the replies; a request is
-    done once a reply with status 200 is landed. Returns one row per request: attempts used,
-    whether it succeeded, and the last error.
-    """
-    spark = requests.sparkSession
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(landing)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        if fs.exists(p):
-            landed = spark.read.parquet(landing)
-            progress = landed.groupBy(*key).agg(
-                F.max("attempt").alias("prior_attempts"), F.max(F.col("status") == 200).alias("_ok")
-            )
-            pending = (
-                requests.join(progress, key, "left")
-                .where(~F.coalesce(F.col("_ok"), F.lit(False)))
-                .where(F.coalesce(F.col("prior_attempts"), F.lit(0)) < budget)
-                .withColumn("prior_attempts", F.coalesce(F.col("prior_attempts"), F.lit(0)))
-                .drop("_ok")
-            )
-        else:
-            pending = requests.withColumn("prior_attempts", F.lit(0))
-        if pending.isEmpty():
-            break
-        fetched = fetch(pending, transport, 1, delay_seconds, partitions)
-        land(fetched.select(*key, "url", *[f.name for f in REPLY_FIELDS]), landing)
-        rounds += 1
-    landed = spark.read.parquet(landing)
-    last = F.max_by(F.struct("status", "error"), "attempt")
-    return landed.groupBy(*key).agg(
-        F.max("attempt").alias("attempts"),
-        F.max(F.col("status") == 200).alias("succeeded"),
-        last.alias("_last"),
-    ).select(*key, "attempts", "succeeded", F.col("_last.status").alias("last_status"), F.col("_last.error").alias("last_error"))

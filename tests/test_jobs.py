@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from campo import sinks
 from campo.operators import livestock as lv
 from campo.plans import jobs
 from campo.plans import livestock as lv_plans
@@ -29,6 +30,24 @@ def test_fact_modes(spark, root, tmp_path):
     assert once.count() > 0
 
 
+def test_published_fact_is_switched_in_one_step(spark, root, tmp_path):
+    raw, members = read_table(spark, root, "local_compra_raw").limit(200), read_table(spark, root, "dimension_members")
+    publish = lambda rows: jobs.encode_fact(rows, members, str(tmp_path), "purchase_place", "replace", table="store_fact")
+    with pytest.raises(ValueError, match="only a replaced fact"):
+        jobs.encode_fact(raw, members, str(tmp_path), "purchase_place", table="store_fact")
+    spark.sql("DROP TABLE IF EXISTS store_fact")
+    publish(raw)
+    reading = spark.table("store_fact")
+    n = reading.count()
+    publish(raw.limit(0))
+    assert n > 0 and reading.count() == n  # a reader that had begun
+    assert spark.table("store_fact").count() == 0
+    with pytest.raises(ValueError, match="has columns"):
+        sinks.publish(spark.range(3), "store_fact", str(tmp_path))
+    assert spark.table("store_fact").count() == 0
+    spark.sql("DROP TABLE store_fact")
+
+
 def test_market_fact_partitioned_by_year(spark, root, tmp_path):
     raw = read_table(spark, root, "base_mercado_raw")
     members = read_table(spark, root, "dimension_members")
