@@ -31,13 +31,13 @@ END = b""  # no word is empty
 OWN_CLASSES, ENDINGS = 32, 32
 LEARNED = 2048  # words with weights of their own, the most frequent ones
 HIDDEN = 16
-LANES = 256  # texts read side by side
+LANES = 512  # texts learned side by side
+READ_LANES = 1024  # texts scored side by side
 STEPS = 16  # words per window of backpropagation
 PIECE = 256  # words of a text learned in one go
 FULL_STEP = 1024  # words in a window whose step is not shortened
-READ_STEPS = 16  # words per window where nothing is learned
 ROUNDS = 3
-RATE = 0.01
+RATE = 0.02
 # Words whose counts every executor keeps in memory; the counts of others are joined.
 KNOWN_WORDS = 150_000
 
@@ -287,8 +287,8 @@ def train(w: Weights, texts: list[np.ndarray], memory: Weights, first: np.ndarra
 
 def score(w: Weights, texts: list[np.ndarray], first: np.ndarray | None = None) -> np.ndarray:
     """Natural log-probability of each sequence of places."""
-    sums, h = np.zeros(len(texts)), np.zeros((LANES, HIDDEN), np.float32)
-    for window in windows(texts, texts[0][-1] if texts else 0, READ_STEPS):
+    sums, h = np.zeros(len(texts)), np.zeros((READ_LANES, HIDDEN), np.float32)
+    for window in windows(texts, texts[0][-1] if texts else 0, STEPS, READ_LANES):
         states, _ = forward(w, h[: window.real.shape[1]], window)
         flat, kind, inner = states[window.real], window.after[window.real], 0
         if first is not None:
