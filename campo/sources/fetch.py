@@ -7,7 +7,8 @@ failed request up to ``max_attempts`` times with ``delay_seconds`` between tries
 retried by Spark refetches only its own partition.
 
 Fetching is a side effect inside a lazy plan, so replies must be landed (written) once and
-parsed from storage; :func:`land` does that.
+parsed from storage; :func:`land` does that. Requests that need waiting or resuming go
+through :mod:`campo.sources.ledger`.
 """
 
 from __future__ import annotations
