@@ -8,6 +8,8 @@ that tells a genuine NULL apart from a value that failed to parse.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,6 +66,15 @@ def json_array(c: Column) -> Column:
     return bare.startswith("[") & F.when(F.instr(bare, "]") == F.length(bare), True).otherwise(F.coalesce(bare.endswith("]") & element & field, F.lit(False)))
 
 
+# Latin letters with marks, and the plain letters that they decompose to.
+ACCENTED = {c: unicodedata.normalize("NFD", c)[0] for c in map(chr, range(0xC0, 0x250)) if len(unicodedata.normalize("NFD", c)) > 1}
+
+
+def without_accents(c: Column) -> Column:
+    """Text with the marks of its Latin letters dropped: 'AÇÚCAR' -> 'ACUCAR'."""
+    return F.regexp_replace(F.translate(c, "".join(ACCENTED), "".join(ACCENTED.values())), r"\p{M}", "")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from campo import sinks
 from campo.operators import dimensions as dim_ops
 from campo.operators import livestock as lv
-from campo.operators import star
+from campo.operators import star, stores
 from campo.operators import stats as st
 from campo.session import scratch_path, small_values
 
@@ -67,6 +67,14 @@ def refresh_dimensions(raw: DataFrame, members: DataFrame, path: str) -> DataFra
     return refreshed
 
 
+def write_store_directory(raw: DataFrame, warehouse: str) -> DataFrame:
+    """Write the store dimension made from the purchase-place survey, in place of the old one."""
+    sinks.create_namespace(raw.sparkSession, warehouse, FACT_NAMESPACE)
+    path = sinks.table_location(warehouse, FACT_NAMESPACE, "local_compra")
+    sinks.replace(stores.directory(raw), path)
+    return raw.sparkSession.read.parquet(path)
+
+
 # ---------------------------------------------------------------- livestock tables
 
 

@@ -17,6 +17,8 @@ from campo.sources.tables import read_table
 RAW_NAMESPACE = "rawdata"
 FACT_NAMESPACE = "distribution"
 
+REFERENCE_SQL_QUERIES = ("store_directory",)
+
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "upload_lines")
@@ -140,3 +142,8 @@ def survey_load_and_encode(spark: SparkSession, root: str) -> DataFrame:
     """
     warehouse = scratch_path(spark, "survey-warehouse")
     return load_and_encode(lines(spark, root), read_table(spark, root, "dimension_members"), warehouse)
+
+
+def store_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Every store of the purchase-place survey with its name and company, written as a dimension."""
+    return jobs.write_store_directory(read_table(spark, root, "local_compra_raw"), scratch_path(spark, "store-warehouse"))
