@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from campo import sinks
 from campo.operators.sheets import translate_sheets, translated_names
 from campo.plans.crops import load_text_files
-from campo.plans.sheets import export_sheets
+from campo.plans.sheets import export_sheets, load_livestock_sheets
 from campo.sources.text_files import split_line
 
 SCHEMA = "dataset string, file_id long, line_no int, line string"
@@ -99,6 +99,28 @@ def test_sheets_are_filled_translated_and_written(spark, tmp_path):
     assert sorted(texts[1].splitlines()) == [";Boi X", "Town;Year"]
 
 
+def test_livestock_sheets_are_loaded_by_code(spark, tmp_path):
+    # Made-up municipalities: one name in two states, one held by two codes, one listed twice.
+    towns = [(1, "Boa Luz", "MT"), (2, " BOA LUZ ", "BA"), (3, "Serra", "BA"), (4, "serra", "ba"), (5, "Vila (do Sul)", "RS"), (5, "Vila (do Sul)", "RS")]
+    municipalities = spark.createDataFrame(towns, "cd_mun long, nm_mun string, uf string")
+    vocabulary = spark.createDataFrame(TERMS, "term_pt string, term_en string")
+    text = "Title\nWhere;When;What;Kind;Much;more\n boa luz (mt) ;2010 ;Boi;ab; 7\n;;;bc;..\nSerra (BA);2011;;;x\nVila (do Sul) ( RS );20x;;;-\nBóa Luz (MT)\nBoa Luz"
+    lines = landed(spark, {("herd", 1): text})
+    want = [
+        (2, 1, 1, 2010, "Ox", "1", 7),
+        (3, 1, 1, 2010, "Ox", "2", 0),
+        (4, None, 2, 2011, "Ox", "2", None),
+        (5, 5, 1, None, "Ox", "2", 0),
+        (6, None, 0, None, "Ox", "2", 0),
+        (7, None, 0, None, "Ox", "2", 0),
+    ]
+    for _ in range(2):  # the second run adds nothing
+        rows = load_livestock_sheets(lines, vocabulary, municipalities, str(tmp_path)).drop("dataset", "file_id")
+        assert sorted(map(tuple, rows.collect())) == want
+        count = lambda name: spark.read.parquet(f"{tmp_path}/rawdata/{name}").count()
+        assert (count("sheet_herd"), count("sheet_rejects")) == (3, 3)
+
+
 def test_no_files(spark, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     vocabulary = spark.createDataFrame(TERMS, "term_pt string, term_en string")
