@@ -213,6 +213,14 @@ def planted_area(replies: DataFrame, dataset: str, variable_name: str) -> DataFr
     return rec.where(F.col("_r.D3N") == F.lit(variable_name)).groupBy("code", "year").agg(F.sum(long_text("_r.V")).alias("area_ha"))
 
 
+def crop_production(replies: DataFrame, dataset: str, variable_name: str) -> DataFrame:
+    """``code, year, crop, value`` of one variable from the latest replies; ``-`` counts as 0."""
+    latest = latest_usable(replies.where(F.col("dataset") == F.lit(dataset)))
+    rec = latest.select("code", integer_text("period").alias("year"), F.explode("records").alias("_r")).where(F.col("_r.D3N") == F.lit(variable_name))
+    value = F.when(F.col("_r.V") == "-", F.lit(0).cast("bigint")).otherwise(long_text("_r.V"))
+    return rec.select("code", "year", F.col("_r.D4N").alias("crop"), value.alias("value"))
+
+
 def pending(replies: DataFrame, codes: DataFrame, datasets: list[str], years: list[int]) -> DataFrame:
     """Grid cells (dataset, code, period) without a usable reply.
 

@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campo.functions.text import integer_text
+from campo.operators import crops as crops_ops
 from campo.operators import stats as stats_ops
 from campo.plans import facts, livestock, stats
+from campo.session import bounded_broadcast
 from campo.sources.tables import read_table
 
+REFERENCE_SQL_QUERIES = ("crop_municipal_estimate",)
+
 MEASURES = {
     "market_value_mi_rs": "decimal(38,10)",
     "planted_area_ha": "bigint",
@@ -46,3 +50,13 @@ def municipality_panel(spark: SparkSession, root: str) -> DataFrame:
         _source(livestock.product_value_load(spark, root), "code", "year", "animal_products_mil_rs", "value"),
     ]
     return reduce(DataFrame.unionByName, parts).groupBy("code", "year").agg(*[F.max(m).alias(m) for m in MEASURES])
+
+
+def crop_municipal_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Current crop production per municipality: each state's latest estimate, spread by the last
+    official figures."""
+    produced = stats_ops.crop_production(stats.replies(spark, root), stats.PLANTED_AREA_DATASET, stats.PRODUCTION_VARIABLE)
+    produced = produced.groupBy("code", "year", crops_ops.crop_of("crop").alias("crop")).agg(F.sum("value").alias("official_t"))
+    uf = read_table(spark, root, "municipalities").groupBy(F.col("cd_mun").alias("code")).agg(F.min("uf").alias("uf"))
+    official = produced.join(bounded_broadcast(uf), "code")
+    return crops_ops.municipal_estimates(crops_ops.state_estimates(read_table(spark, root, "crop_estimates")), official)

@@ -62,5 +62,5 @@ grid AS (
 ),
 cells AS (SELECT survey, year, code, bool_or(error IS NULL) AS done FROM assessed GROUP BY ALL)
 SELECT s.uf, h.year, h.type_of_herd, sum(h.value) AS heads, count(DISTINCT h.code) AS n_municipalities
-FROM herd h JOIN (SELECT DISTINCT cd_mun, uf FROM municipalities) s ON s.cd_mun = h.code::BIGINT
+FROM herd h JOIN (SELECT cd_mun, min(uf) AS uf FROM municipalities GROUP BY cd_mun) s ON s.cd_mun = h.code::BIGINT
 GROUP BY ALL

@@ -12,7 +12,7 @@ latest AS (
   ) WHERE rn = 1
 ),
 rec AS (SELECT code, unnest(recs) AS r FROM latest),
-states AS (SELECT DISTINCT cd_mun, uf FROM municipalities)
+states AS (SELECT cd_mun, min(uf) AS uf FROM municipalities GROUP BY cd_mun)
 SELECT s.uf, CASE WHEN regexp_full_match(trim(r.D2C), '[+-]?[0-9]+') THEN TRY_CAST(trim(r.D2C) AS INTEGER) END AS year, r.D4N AS crop, sum(CASE WHEN regexp_full_match(trim(r.V), '[+-]?[0-9]+') THEN TRY_CAST(trim(r.V) AS BIGINT) END) AS area_ha,
   count(*) FILTER (CASE WHEN regexp_full_match(trim(r.V), '[+-]?[0-9]+') THEN TRY_CAST(trim(r.V) AS BIGINT) END IS NULL) AS n_missing, count(DISTINCT rec.code) AS n_municipalities
 FROM rec JOIN states s ON s.cd_mun = rec.code

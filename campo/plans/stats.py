@@ -16,6 +16,7 @@ GRID_YEARS = list(range(2005, 2025))
 # Dataset, variable and period settings of the reports below.
 PLANTED_AREA_DATASET = "lavoura_temporaria_area"
 PLANTED_AREA_VARIABLE = "Área plantada"
+PRODUCTION_VARIABLE = "Quantidade produzida"
 HERD_DATASET = "rebanho_efetivo"
 LATEST_PERIODS_N = 3
 PERIOD_EXPRESSION = "2006,2010:2012,2020"
