@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from campo.functions.text import integer_text
 from campo.operators.star import FACTS, MARKET, DimSpec, FactSpec
+from campo.session import scratch_path
 
 HARVEST_YEAR_DIMS = ("safra", "safra_unificada")
 
@@ -81,10 +82,20 @@ def refresh(raw: DataFrame, dimension_members: DataFrame, dims: tuple[DimSpec, .
     )
     existing_keys = m.select("dimension", year_key.alias("label")).where(F.col("label").isNotNull())
     new = new.join(existing_keys, ["dimension", "label"], "left_anti")
+    # Labels are numbered within ranges, so that no task sorts all new labels of a dimension; a
+    # small table holds how many come before each range.
+    ranges = new.repartitionByRange("dimension", "label").withColumn("_range", F.spark_partition_id())
+    ranges.write.parquet(path := scratch_path(raw.sparkSession, "new-labels"))
+    new = raw.sparkSession.read.parquet(path)
+    counts = new.groupBy("dimension", "_range").agg(F.count("*").alias("_n"))
+    before = counts.select("dimension", "_range", (F.sum("_n").over(Window.partitionBy("dimension").orderBy("_range")) - F.col("_n")).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("dimension", "_range").orderBy("label"))
     top = m.groupBy("dimension").agg(F.max("id").alias("_max"))
     numbered = (
-        new.join(top, "dimension", "left")
-        .withColumn("_rn", F.row_number().over(Window.partitionBy("dimension").orderBy("label")))
+        new.withColumn("_rn", place)
+        .join(before, ["dimension", "_range"])
+        .join(top, "dimension", "left")
+        .withColumn("_rn", F.col("_rn") + F.col("_before"))
         .select(
             "dimension",
             (F.coalesce(F.col("_max"), F.lit(0)) + F.col("_rn")).cast("int").alias("id"),

@@ -1,9 +1,10 @@
-"""Store names and the companies made from them."""
+"""Dimensions made from survey texts: stores with their companies, and numbers of new labels."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from campo.operators import dimensions, star
 from campo.operators.stores import company_name, directory
 
 
@@ -27,3 +28,16 @@ def test_most_frequent_name_and_smallest_id(spark):
     rows = [("7", "B"), ("7", "A"), (" 07", "A "), ("7", "B"), ("7", None), ("5", " "), ("5", None), ("9", "b ltda"), ("x", "B"), (None, "B"), ("3", "Z"), ("3", "Y")]
     frame = spark.createDataFrame(rows, "idlocal_compra string, local_compra string")
     assert sorted(map(tuple, directory(frame).collect())) == [(3, "Y", "Y", 3), (5, None, None, 5), (7, "B", "B", 7), (9, "b ltda", "B", 7)]
+
+
+def test_new_labels_are_numbered_in_order_over_all_ranges(spark):
+    # Made-up crops, far more than one range of labels holds when ranges are not merged.
+    rows = spark.range(500).select(*[(F.concat(F.lit("crop "), F.lpad("id", 4, "0")) if c == "cultura" else F.lit(None).cast("string")).alias(c) for c in star.MARKET.raw_columns])
+    members = spark.createDataFrame([("cultura", 7, "crop 0003")], "dimension string, id int, label string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = {r.label: r.id for r in dimensions.refresh(rows, members).where("dimension = 'cultura'").collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    new = sorted(set(found) - {"crop 0003"})
+    assert found["crop 0003"] == 7 and [found[label] for label in new] == list(range(8, 507))
