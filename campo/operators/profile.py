@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campo.functions.text import is_decimal_text, is_integer_text, integer_text
+from campo.session import computed_once
 
 # Measure columns (decimal-comma text) of each raw survey table.
 MEASURE_COLUMNS = {
@@ -73,18 +74,27 @@ def measure_quantiles(raw: DataFrame, group: str, measure: str, accuracy: int =
     )
 
 
-def duplicate_rows(raw: DataFrame, table: str) -> DataFrame:
+def duplicate_rows(raw: DataFrame, table: str, most_slots: int = 1 << 31) -> DataFrame:
     """Distinct raw rows occurring two or more times, NULL equal to NULL, with their count.
 
-    Rows are counted by a hash first, so that only rows whose hash repeats are shuffled whole.
+    Only hashes of all rows are shuffled. Those that repeat set bits in a bitmap, which every
+    task gets; rows whose bit is set are then compared whole. There is one bit per row, up to
+    ``most_slots``, so rows that share a bit by chance are fewer than those that repeat.
     """
     cols = raw.columns
     # The hash passes over NULLs, so the places that hold them are part of its input.
     nulls = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
-    hashed = raw.withColumn("_h", F.xxhash64(*cols, nulls))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_h")
+    hashed = computed_once(raw, _h=F.xxhash64(*cols, nulls))
+    slot = F.pmod("_h", F.lit(max(1, min(raw.count(), most_slots))))
+    part, bit = F.bitmap_bucket_number(slot).alias("_part"), F.bitmap_bit_position(slot).alias("_bit")
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    # Each part of the bitmap is made in one place, so that no half-empty ones are shuffled.
+    bitmap = repeated.select(part, bit).repartition("_part").groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     return (
-        hashed.join(repeated, "_h", "left_semi")
+        hashed.select(*cols, part, bit)
+        .join(F.broadcast(bitmap), "_part")
+        .where(byte.bitwiseAND(F.expr("shiftleft(1, int(_bit % 8))")) != 0)
         .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= 2)

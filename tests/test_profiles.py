@@ -64,3 +64,22 @@ def test_profile_small_columns_are_exact(spark):
     df = spark.createDataFrame([(v,) for v in ["GENÉRICO", "ESPECIALIDADE", "BIOLÓGICO", "NÃO SE APLICA", None] * 50], "t string")
     row = column_profile(df, "x").collect()[0]
     assert (row["n_rows"], row["n_null"], row["approx_distinct"]) == (250, 50, 4)
+
+
+def test_single_rows_are_not_shuffled_whole(spark):
+    # Made-up rows: 0 to 99 three times, a null pair, and 1000 that occur once.
+    from campo.operators.profile import duplicate_rows
+
+    numbers = [*range(100)] * 3 + [*range(100, 1100)]
+    df = spark.createDataFrame([(str(i), None) for i in numbers] + [(None, "7"), (None, "7"), ("7", "")], "a string, b string")
+    expected = {(str(i), None): 3 for i in range(100)} | {(None, "7"): 2}
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        for most_slots in (1 << 31, 1):
+            found = duplicate_rows(df, "t", most_slots)
+            assert {tuple(r["row_values"]): r["n"] for r in found.collect()} == expected
+            assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert duplicate_rows(df.limit(0), "t").count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
