@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from campo.llm import language_model as lm
@@ -65,6 +66,17 @@ def expected_ids(vocabulary_file):
     return [(r[0], np.array([*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 2], "<u4").tobytes()) for r in made_up_rows()]
 
 
+def test_words_are_encoded_once_in_any_case_and_punctuation(vocabulary_file):
+    # Made-up texts, some with letters that change their form before they are encoded.
+    texts = ["\u00d6dleba \u00d6DLEBA, \u00f6dleba!!! \u00f6dleba??", None, "\u0130. \u0958. \u00d7. a\u0301. 12. o's. \u2014. <|endoftext|>. <|ENDOFTEXT|>."]
+    encoder, asked = tokens.WordEncoder(vocabulary_file), []
+    look_up = encoder.look_up
+    encoder.look_up = lambda words: (asked.extend(words), look_up(words))
+    found = [ids for part in encoder.encode(pa.array(texts), b"end.") for ids in part.to_pylist()]
+    assert found == [encoder.ids(t or "").tobytes() + b"end." for t in texts]
+    assert len(asked) == len(set(asked)) and [w for w in asked if "dleba" in w.decode()] == ["\u00d6dleba".encode(), "\u00f6dleba".encode()]
+
+
 def test_packing_keeps_every_id_once(docs, empty, vocabulary_file, expected_ids):
     pieces = packing.pack_pieces(packing.cut_documents(tokens.token_documents(docs, vocabulary_file), 64), 1, 64)
     rows = pieces.orderBy("sequence_id", "offset").collect()
