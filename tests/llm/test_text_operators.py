@@ -191,8 +191,8 @@ def test_large_families_keep_all_their_links():
     assert (simhash.forest(len(prints), *near) == simhash.forest(len(prints), *simhash.close_pairs(prints, 3))).all()
 
 
-def test_repeated_passages_go(docs, empty):
-    rows, size = made_up_rows(), 60
+def without_repeats(rows, size):
+    """What removing every repeated string of ``size`` bytes leaves, by comparing all of them."""
     times = Counter(t[i : i + size] for t in (raw(r[1]) for r in rows) for i in range(len(t) - size + 1))
     want = Counter()
     for r in rows:
@@ -202,11 +202,29 @@ def test_repeated_passages_go(docs, empty):
                 gone.update(range(i, i + size))
         spans = sum(i - 1 not in gone for i in gone)
         want[r[0], bytes(b for i, b in enumerate(text) if i not in gone), len(gone), spans] += 1
+    return want
+
+
+def test_repeated_passages_go(docs, empty):
+    rows, size = made_up_rows(), 60
+    want = without_repeats(rows, size)
     found = repeated_spans.remove_repeats(docs, size).select("doc_id", "kept", "n_removed", "n_spans").collect()
     assert Counter((r[0], bytes(r[1]), r[2], r[3]) for r in found) == want
     assert repeated_spans.remove_repeats(empty).count() == 0
 
 
+def test_passages_with_many_surroundings_take_less_room_than_the_texts(spark, tmp_path, monkeypatch):
+    # Made up for the test: one passage, cut at different ends, within random letters.
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    passage = letters(600)
+    rows = [(i, letters(600) + passage[rng.randint(0, 90) : rng.randint(510, 600)] + letters(600)) for i in range(120)]
+    monkeypatch.setattr(repeated_spans, "scratch_path", lambda _, name: f"{tmp_path}/{name}")
+    found = repeated_spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert Counter((r.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in found) == without_repeats(rows, repeated_spans.PASSAGE)
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(len(r[1]) for r in rows) / 2
+
+
 def test_repeat_lengths_match_comparing_all_suffixes():
     rng = random.Random(5)
     for _ in range(100):
