@@ -309,6 +309,27 @@ def test_language_model_learns_words_of_one_class():
         assert abs(slope - g[at]) < 1e-3 * max(1, abs(slope))
 
 
+def test_language_model_places_unseen_words_by_ending_once(monkeypatch):
+    known, looked_up, plain = lm.Vocabulary([(b"the", 3), (b"", 2)]), [], lm.Vocabulary._class
+    words = [b"the", *(f"{i}{end}".encode() for i in range(50) for end in ("ing", "ed", "é")), b"x", b""]
+    want = [known.place_of(w) for w in words]
+    monkeypatch.setattr(lm.Vocabulary, "_class", lambda self, word, rank: looked_up.append(word) or plain(self, word, rank))
+    places, counts, others = known.read(words)
+    assert places.tolist() == want and counts.tolist() == [3, *[0] * 151, 2] and others == words[1:-1]
+    assert len(looked_up) == 4
+
+
+def test_language_model_chances_within_a_class():
+    rng = np.random.default_rng(2)
+    first, after, states = np.array([0, 1, 2, 7]), rng.integers(0, 12, 40), np.tanh(rng.standard_normal((40, lm.HIDDEN)))
+    w = {"s": rng.standard_normal((12, lm.HIDDEN)), "t": rng.standard_normal(12)}
+    ends = [1, 2, 7, 12]
+    logits = states @ w["s"].T + w["t"]
+    kinds = [max(c for c in range(4) if first[c] <= a) for a in after]
+    want = [row[a] - np.log(np.exp(row[first[c] : ends[c]]).sum()) for row, a, c in zip(logits, after, kinds, strict=True)]
+    assert lm.classes_of(first, after).tolist() == kinds and np.allclose(lm.within_class(w, first, states, after)[0], want)
+
+
 def test_language_model_base_scores(docs, empty):
     from pyspark.sql import functions as F
 
