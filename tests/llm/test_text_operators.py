@@ -309,6 +309,16 @@ def test_language_model_learns_words_of_one_class():
         assert abs(slope - g[at]) < 1e-3 * max(1, abs(slope))
 
 
+def test_language_model_splits_many_texts_at_once():
+    # Made up for the test: odd blanks, bytes that only look like blanks, and texts without words.
+    texts = ["The  end\tOF\x0bit\r\n", " \n\f", None, "", "a\x1cb\u00a0c \u00c9T\u00c9", "\x0b x"]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    ((words, sizes),) = lm.tokens(batch)
+    want = [[*(t or "").encode().lower().split(), b""] for t in texts]
+    assert words.to_pylist() == sum(want, []) and sizes.tolist() == [len(w) for w in want]
+    assert [len(p) for p in lm.per_text(np.arange(len(words)), sizes)] == sizes.tolist()
+
+
 def test_language_model_places_unseen_words_by_ending_once(monkeypatch):
     known, looked_up, plain = lm.Vocabulary([(b"the", 3), (b"", 2)]), [], lm.Vocabulary._class
     words = [b"the", *(f"{i}{end}".encode() for i in range(50) for end in ("ing", "ed", "é")), b"x", b""]
