@@ -6,9 +6,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
 from campo.llm import mixing, simhash
+from campo.llm.text import small_batches
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, n_lines int, n_words int"
 
@@ -63,3 +65,11 @@ def test_small_sources_reach_their_targets(spark):
         words[r.source] += len(r.text.split())
     assert words == {"a": 63, "b": 420, "c": taken[2] + taken[3]}
     assert len({(r.shard, r.slot, r.source) for r in blocks}) == len(blocks)
+
+
+def test_tasks_work_on_few_texts_at_once():
+    texts = [b"x" * n for n in (300_000, 500_000, 400_000, 0, 3_000_000, 5)]
+    whole = pa.record_batch({"doc_id": range(7), "text": pa.array([*texts, None], pa.binary())})
+    parts = list(small_batches(iter([whole, whole.slice(0, 0)])))
+    assert [p.column("doc_id").to_pylist() for p in parts] == [[0, 1], [2, 3], [4], [5, 6]]
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([whole]))
